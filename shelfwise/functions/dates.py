@@ -17,4 +17,4 @@ def parse_review_day(col: str | Column) -> Column:
     """The calendar date of a ``MM D, YYYY`` string; null when the text is not
     of that shape or names no real day (e.g. ``02 30, 2010``)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(REVIEW_DAY_PATTERN), F.try_to_date(c, F.lit("MM d, yyyy")))
+    return F.when(c.rlike(REVIEW_DAY_PATTERN), F.try_to_date(c, "MM d, yyyy"))
