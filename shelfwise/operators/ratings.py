@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.hashing import pair_bucket
+
 USER, ITEM = "reviewerID", "asin"
 
 
@@ -114,3 +116,21 @@ def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct(ITEM, rsd).cast("double").alias("approx_items"),
         F.approx_count_distinct(F.struct(USER, ITEM), rsd).cast("double").alias("approx_pairs"),
     )
+
+
+def rating_histogram(ratings: DataFrame, train_buckets: int = 80) -> DataFrame:
+    """Rating rows per star value, overall and by the side of the hash split
+    their pair falls on, with each value's share of all rows.
+
+    The split side is a function of the pair ids alone, so it is computed on
+    each row without joining the split; the aggregation is a map-side
+    partial count over a handful of values.
+    """
+    train = pair_bucket(USER, ITEM) < train_buckets
+    counts = ratings.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(train).alias("n_train_rows"),
+        F.count_if(~train).alias("n_test_rows"),
+    )
+    total = F.sum("n_rows").over(Window.partitionBy(F.lit(0)))  # over the few star values only
+    return counts.select("rating", "n_rows", "n_train_rows", "n_test_rows", (F.col("n_rows") / total).alias("share"))

@@ -241,3 +241,14 @@ SELECT coalesce(gt.reviewerID, tr.reviewerID) AS reviewerID,
        coalesce(gt.ground_truth_items, []::VARCHAR[]) AS ground_truth_items,
        coalesce(tr.train_items, []::VARCHAR[]) AS train_items
 FROM gt FULL OUTER JOIN tr ON gt.reviewerID = tr.reviewerID"""
+
+
+def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating rows per star value, overall and per split side, with shares."""
+    return R.rating_histogram(inputs.review_ratings(spark, data_dir))
+
+
+RATING_HISTOGRAM_SQL = f"""WITH {SPLIT_CTES}
+SELECT r.rating, count(*) AS n_rows, count(*) FILTER (WHERE s.split = 'train') AS n_train_rows,
+       count(*) FILTER (WHERE s.split = 'test') AS n_test_rows, count(*) / sum(count(*)) OVER () AS share
+FROM review_ratings r JOIN pair_split s USING (reviewerID, asin) GROUP BY r.rating"""
