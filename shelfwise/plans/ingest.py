@@ -3,6 +3,7 @@ the rating CSV the models read, and the current-review table."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,11 @@ RATING_CSV_SCHEMA = "productID string, rating double, reviewerID string, reviewT
 
 def _ingested(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = spark.read.schema(RL.REVIEW_LINES_SCHEMA).parquet(table_path(data_dir, "review_lines"))
-    reviews, quarantine = RL.ingest(lines)
-    return write_parquet(reviews, f"{out_dir}/reviews"), write_parquet(quarantine, f"{out_dir}/quarantine")
+    classified = RL.classify(RL.distinct_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    reviews = write_parquet(RL.valid_reviews(classified), f"{out_dir}/reviews")
+    quarantine = write_parquet(RL.rejected_lines(classified), f"{out_dir}/quarantine")
+    classified.unpersist()
+    return reviews, quarantine
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Identical lines (after trimming surrounding white space) count once, under
 their smallest offset: a line re-sent by the source adds nothing.  The
-repeats are dropped with a ``min_by`` aggregation on the trimmed text, which
-combines map-side, so even the one text shared by all blank lines costs a
-single row per partition in the shuffle.
+repeats are dropped with a ``min_by`` aggregation keyed by the SHA-256 of the
+trimmed text, which combines map-side, so even the one text shared by all
+blank lines costs a single row per partition in the shuffle, and a long text
+crosses the shuffle once (as the raw line) rather than also as the key.
 """
 
 from __future__ import annotations
@@ -29,12 +30,17 @@ REVIEW_COLUMNS = ("offset", "file_name", "reviewerID", "asin", "overall", "verif
 QUARANTINE_COLUMNS = ("offset", "file_name", "line", "reason")
 
 
+def text_digest(text: str | F.Column) -> F.Column:
+    """SHA-256 of a trimmed line text: the identity of a line for de-duplication."""
+    return F.sha2(F.col(text) if isinstance(text, str) else text, 256)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct trimmed text: ``text`` and the offset, file and raw
-    line of its smallest offset."""
-    keyed = lines.select(trim_space("line").alias("text"), "offset", "file_name", "line")
-    first = keyed.groupBy("text").agg(F.min_by(F.struct("offset", "file_name", "line"), F.col("offset")).alias("f"))
-    return first.select("text", "f.offset", "f.file_name", "f.line")
+    """One row per distinct trimmed text: ``text``, its ``digest`` and the
+    offset, file and raw line of its smallest offset."""
+    keyed = lines.select(text_digest(trim_space("line")).alias("digest"), "offset", "file_name", "line")
+    first = keyed.groupBy("digest").agg(F.min_by(F.struct("offset", "file_name", "line"), F.col("offset")).alias("f"))
+    return first.select(trim_space("f.line").alias("text"), "f.offset", "f.file_name", "f.line", "digest")
 
 
 def classify(distinct: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | N
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, keep_latest: bool) -> None:
     """Handle one micro-batch (see the module notes); safe to run again for the same id."""
     spark = batch.sparkSession
-    distinct = RL.distinct_lines(batch).withColumn("digest", F.sha2(F.col("text"), 256))
+    distinct = RL.distinct_lines(batch)
     seen = _read_before(spark, f"{out_dir}/seen", batch_id)
     fresh = distinct if seen is None else distinct.join(seen.select("digest"), "digest", "left_anti")
     classified = RL.classify(fresh.drop("digest")).persist()
@@ -58,7 +58,7 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, keep_latest: bo
     valid = RL.valid_reviews(classified)
     valid.write.mode("overwrite").parquet(f"{out_dir}/reviews/{part}")
     RL.rejected_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
-    classified.select(F.sha2(F.col("text"), 256).alias("digest"), "offset").write.mode("overwrite").parquet(
+    classified.select(RL.text_digest("text").alias("digest"), "offset").write.mode("overwrite").parquet(
         f"{out_dir}/seen/{part}")
     if keep_latest:
         previous = _read_before(spark, f"{out_dir}/latest", batch_id)
