@@ -58,3 +58,40 @@ def with_positions(
         tagged.unpersist()
     return result, running
 
+
+
+def nth_smallest(df: DataFrame, key: str, n: int, buckets: int = 4096, exact_below: int = 100_000) -> int | None:
+    """The ``n``-th smallest value of the unique, non-null integer column ``key``
+    (the largest value when there are fewer rows; None when empty or n <= 0).
+
+    ``df.where(key <= result)`` then holds exactly the first ``n`` rows by
+    ``key``, without a top-n merge in one task.  The value range is cut into
+    ``buckets`` equal-width buckets and only their counts reach the driver;
+    the bucket holding the ``n``-th value is searched the same way until at
+    most ``exact_below`` rows remain, which are sorted to pick the value.
+    ``df`` should be materialised (a written table), as it is scanned once
+    per level.
+    """
+    if n <= 0:
+        return None
+    col = F.col(key)
+    lo, hi, total = df.agg(F.min(col), F.max(col), F.count(col)).first()
+    if not total:
+        return None
+    if total <= n:
+        return hi
+    need, count = n, total
+    while count > exact_below:
+        width = -(-(hi - lo + 1) // buckets)
+        bucket = F.expr(f"(`{key}` - {lo}) div {width}")
+        counts = sorted(
+            (r[0], r[1])
+            for r in df.where(col.between(lo, hi)).groupBy(bucket.alias("b")).agg(F.count(F.lit(1))).collect()
+        )
+        for b, c in counts:
+            if c >= need:
+                start = lo + b * width
+                lo, hi, count = start, min(hi, start + width - 1), c
+                break
+            need -= c
+    return df.where(col.between(lo, hi)).select(col).orderBy(col).offset(need - 1).limit(1).first()[0]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.latest import upsert_in_batches
+from shelfwise.operators.positions import nth_smallest
 from shelfwise.plans import inputs
 from shelfwise.sources import rating_export as X
 from shelfwise.sources import review_lines as RL
@@ -41,12 +42,22 @@ def quarantine_review_lines(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def prepare_rating_csv(spark: SparkSession, data_dir: str, n: int = 100_000, out_dir: str | None = None) -> DataFrame:
     """The preparation job: the first ``n`` parsed reviews by offset, renamed to
-    the rating columns, written as header CSV; returns the file read back."""
+    the rating columns, written as header CSV in offset order; returns the file
+    read back.
+
+    The parsed rating columns are written once; the offset of the ``n``-th row
+    is then found from bucket counts (offsets are unique), so the cut is a
+    filter rather than a top-``n`` merge in a single task.
+    """
     out = out_dir or new_run_dir(spark, "prepare_rating_csv")
     lines = spark.read.schema(RL.REVIEW_LINES_SCHEMA).parquet(table_path(data_dir, "review_lines"))
     reviews, _ = RL.ingest(lines)
-    first = reviews.orderBy("offset").limit(n)
-    renamed = first.select(
+    parsed = write_parquet(
+        reviews.select("offset", "asin", "overall", "reviewerID", "reviewTime", "verified"), f"{out}/parsed"
+    )
+    cutoff = nth_smallest(parsed, "offset", n)
+    first = parsed.where(F.col("offset") <= cutoff) if cutoff is not None else parsed.limit(0)
+    renamed = first.orderBy("offset").select(
         F.col("asin").alias("productID"), F.col("overall").alias("rating"),
         "reviewerID", "reviewTime", "verified",
     )

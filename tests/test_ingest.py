@@ -145,7 +145,8 @@ def test_prepare_csv_is_prefix(spark, sf_dir):
     small = PI.prepare_rating_csv(spark, sf_dir, n=100)
     full = PI.prepare_rating_csv(spark, sf_dir)
     reviews = PI.ingest_review_lines(spark, sf_dir).orderBy("offset").collect()
-    assert small.count() == 100
+    assert sorted(tuple(r) for r in small.collect()) == sorted(
+        (r["asin"], r["overall"], r["reviewerID"], r["reviewTime"], r["verified"]) for r in reviews[:100])
     want = [(r["asin"], r["overall"], r["reviewerID"], r["reviewTime"], r["verified"]) for r in reviews]
     got = sorted(tuple(r) for r in full.collect())
     assert got == sorted(want)
@@ -164,3 +165,15 @@ def test_upsert_does_not_depend_on_batching(spark, sf_dir):
     best = pdf.groupby(keys)["unixReviewTime"].max().reset_index()
     got = sorted(tuple(r) for r in one.select(*keys, "unixReviewTime").collect())
     assert got == sorted(best.itertuples(index=False, name=None))
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 50, 51, 200, 1000])
+def test_nth_smallest_matches_sorting(spark, n):
+    from shelfwise.operators.positions import nth_smallest
+
+    # uneven gaps, a negative key and a far outlier, so buckets are mostly empty
+    keys = [-5, 0, 1, 2, 3, 10, 11, 500, 501, 502, 10**12] + list(range(40, 80))
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    got = nth_smallest(df, "k", n, buckets=4, exact_below=3)
+    ordered = sorted(keys)
+    assert got == (None if n == 0 else ordered[min(n, len(ordered)) - 1])
