@@ -20,8 +20,9 @@ _OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV files under ``path`` (a folder this run owns)."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write ``df`` as header CSV files under the new folder ``path`` (an
+    existing folder is an error, never replaced)."""
+    df.write.mode("errorifexists").options(**_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

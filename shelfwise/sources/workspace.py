@@ -40,12 +40,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (a folder this run created) and read it back.
+    """Write ``df`` to the new folder ``path`` and read it back.
 
     Reading back gives later steps a short lineage that does not depend on
     recomputing (possibly non-deterministic) upstream stages after a failure.
+    An existing ``path`` is an error: nothing already there is replaced.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -14,15 +14,20 @@ Each micro-batch is handled in ``foreachBatch``:
 4. optionally the valid rows are merged into ``latest/batch_id=N``, the
    current review per (reader, book): greatest review time, then offset.
 
-Every output of batch N lives in its own ``batch_id=N`` folder and is
-overwritten if the batch is replayed, and the seen table is read only for
-earlier batches, so a stop and restart (the checkpoint folder records which
-batches committed) neither loses nor doubles rows.  Late lines are never
-dropped: nothing here uses a watermark.
+Every output of batch N is written once, into a fresh
+``batch_id=N/attempt=<id>`` folder.  When a batch is replayed after a stop
+(the checkpoint folder records which batches committed), outputs that
+already have a complete attempt are left as they are; an attempt cut off
+before its commit holds no data files, so readers never see it.  The seen
+table is read only for earlier batches.  So a stop and restart neither loses
+nor doubles rows, and nothing already written is deleted.  Late lines are
+never dropped: nothing here uses a watermark.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,6 +46,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _complete(spark: SparkSession, batch_dir: str) -> bool:
+    """Whether some attempt under ``batch_dir`` finished its write."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def _write_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Write one batch's rows into a new attempt folder, unless a complete one exists."""
+    batch_dir = f"{table_dir}/batch_id={batch_id}"
+    if not _complete(df.sparkSession, batch_dir):
+        df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt=a{uuid.uuid4().hex}")
+
+
 def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     if not _exists(spark, path):
         return None
@@ -55,19 +75,16 @@ def process_batch(batch: DataFrame, batch_id: int, out_dir: str, keep_latest: bo
     fresh = distinct if seen is None else distinct.join(seen.select("digest"), "digest", "left_anti")
     classified = RL.classify(fresh.drop("digest")).persist()
     part = f"batch_id={batch_id}"
-    valid = RL.valid_reviews(classified)
-    valid.write.mode("overwrite").parquet(f"{out_dir}/reviews/{part}")
-    RL.rejected_lines(classified).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{part}")
-    classified.select(RL.text_digest("text").alias("digest"), "offset").write.mode("overwrite").parquet(
-        f"{out_dir}/seen/{part}")
+    _write_once(RL.valid_reviews(classified), f"{out_dir}/reviews", batch_id)
+    _write_once(RL.rejected_lines(classified), f"{out_dir}/quarantine", batch_id)
+    _write_once(classified.select(RL.text_digest("text").alias("digest"), "offset"), f"{out_dir}/seen", batch_id)
     if keep_latest:
         previous = _read_before(spark, f"{out_dir}/latest", batch_id)
         if previous is not None:
             last = previous.agg(F.max("batch_id")).first()[0]
-            previous = previous.where(F.col("batch_id") == last).drop("batch_id") if last is not None else None
+            previous = previous.where(F.col("batch_id") == last).select(*LATEST_COLUMNS) if last is not None else None
         rows = spark.read.parquet(f"{out_dir}/reviews/{part}").select(*LATEST_COLUMNS)
-        merge_latest(previous, rows, LATEST_KEYS, LATEST_ORDER).write.mode("overwrite").parquet(
-            f"{out_dir}/latest/{part}")
+        _write_once(merge_latest(previous, rows, LATEST_KEYS, LATEST_ORDER), f"{out_dir}/latest", batch_id)
     classified.unpersist()
 
 

@@ -6,6 +6,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators.latest import latest_per_key, upsert_in_batches
 from shelfwise.plans import ingest as PI
@@ -177,3 +178,25 @@ def test_nth_smallest_matches_sorting(spark, n):
     got = nth_smallest(df, "k", n, buckets=4, exact_below=3)
     ordered = sorted(keys)
     assert got == (None if n == 0 else ordered[min(n, len(ordered)) - 1])
+
+
+def test_replayed_stream_batch_changes_nothing(spark, sf_dir):
+    import glob
+
+    from shelfwise.streaming import review_stream as RS
+
+    lines = spark.read.schema(RL.REVIEW_LINES_SCHEMA).parquet(os.path.join(sf_dir, "review_lines.parquet"))
+    # offsets grow with arrival, so cutting at the median gives two batches in arrival order
+    cut = lines.approxQuantile("offset", [0.5], 0.0)[0]
+    first, second = lines.where(F.col("offset") <= cut), lines.where(F.col("offset") > cut)
+    out = new_run_dir(spark, "replay_test")
+    RS.process_batch(first, 0, out, keep_latest=True)
+    RS.process_batch(second, 1, out, keep_latest=True)
+    before = sorted(tuple(r) for r in RS.ingested_reviews(spark, out).collect())
+    RS.process_batch(second, 1, out, keep_latest=True)
+    assert sorted(tuple(r) for r in RS.ingested_reviews(spark, out).collect()) == before
+    if out.startswith("file:") or out.startswith("/"):
+        folder = out.removeprefix("file:")
+        assert len(glob.glob(f"{folder}/reviews/batch_id=1/attempt=*")) == 1
+    batch = sorted(tuple(r) for r in PI.ingest_review_lines(spark, sf_dir).collect())
+    assert before == batch
