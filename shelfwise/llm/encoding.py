@@ -13,6 +13,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +29,7 @@ OTHER = re.compile(r"['|\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u0100-\U0010ffff]")
 CUT = re.compile(r"(?= \S)")
 #: Pieces that keep their ids when they stand on lines of their own.
 ALONE = re.compile(r" ?\S+")
-#: Remembered pieces; the memo starts afresh beyond it.
+#: Remembered pieces; beyond it only those of the texts at hand are kept.
 MEMO_PIECES = 600_000
 #: Longer pieces are not remembered.
 MEMO_CHARS = 100
@@ -81,9 +82,10 @@ class TextEncoder:
         if not self.by_piece:
             return values(*_chained(self.encode(texts)))
         cut = [(CUT.split if OTHER.search(t) else PIECE.findall)(t) for t in texts]
-        if len(self.memo) > MEMO_PIECES:
-            self.memo = {}
-        new = set().union(*cut) - self.memo.keys()
+        here = set().union(*cut)
+        if len(self.memo) > MEMO_PIECES:  # what is in use now is likely to come again
+            self.memo = {p: self.memo[p] for p in here & self.memo.keys()}
+        new = here - self.memo.keys()
         lines = [p for p in new if len(p) <= MEMO_CHARS and ALONE.fullmatch(p)]
         for i in range(0, len(lines), LINES):
             self.memo.update(zip(lines[i : i + LINES], values(*self._lines(lines[i : i + LINES])), strict=True))
@@ -106,6 +108,12 @@ class TextEncoder:
         return np.array(found.ids, "<u4")[own], np.searchsorted(piece[own], np.arange(1, len(pieces) + 1))
 
 
+@cache
+def worker_encoder(path: str, use: str) -> TextEncoder:
+    """The encoder that all tasks of a Python worker share for one ``use`` ("ids" or "counts")."""
+    return TextEncoder(path)
+
+
 def _chained(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), "<u4"), np.cumsum([len(x) for x in lists], dtype=np.int64)
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.encoding import TextEncoder, text_slices
+from shelfwise.llm.encoding import text_slices, worker_encoder
 from shelfwise.llm.store import stored
 
 
@@ -51,7 +51,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     rests = [piece_lengths(n, capacity) for n in range(capacity)]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = TextEncoder(tokenizer), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = worker_encoder(tokenizer, "ids"), TaskContext.get().partitionId(), Counter()
         for batch, texts in text_slices(batches):
             rows, starts, lengths, totals, ids, places = [], [], [], [], [], []
             for row, raw in enumerate(encoder.ids(texts)):

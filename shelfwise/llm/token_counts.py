@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.encoding import TextEncoder, text_slices
+from shelfwise.llm.encoding import text_slices, worker_encoder
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFrame:
@@ -22,7 +22,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
     """
 
     def lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer, "counts")
         for part, texts in text_slices(batches):
             counts = pa.array(encoder.counts(texts), pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("n_bytes"), counts], ["doc_id", "n_bytes", "n_tokens"])

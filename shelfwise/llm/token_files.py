@@ -20,7 +20,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.encoding import TextEncoder, text_slices
+from shelfwise.llm.encoding import TextEncoder, text_slices, worker_encoder
 from shelfwise.sources.workspace import new_run_dir
 
 SHARD_SCHEMA = "name string, last_key bigint, n_tokens bigint"
@@ -162,7 +162,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     def shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = files_of(folder)
         name = uuid.uuid4().hex
-        row = write_shard(files, f"{root}/{name}", TextEncoder(tokenizer), batches, end_id, "<u4" if wide else "<u2")
+        row = write_shard(files, f"{root}/{name}", worker_encoder(tokenizer, "ids"), batches, end_id, "<u4" if wide else "<u2")
         if row:
             yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip((name, *row), (pa.string(), pa.int64(), pa.int64()), strict=True)], ["name", "last_key", "n_tokens"])
 
