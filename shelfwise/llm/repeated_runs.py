@@ -15,12 +15,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.encoding import by_bytes
-from shelfwise.llm.store import stored
-from shelfwise.llm.words import Words, runs_of
+from shelfwise.llm.words import Words, mix, runs_of
 
 LINE_WORDS = 16
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -62,46 +61,55 @@ def remove_repeated_runs(docs: DataFrame, run: int = 50) -> DataFrame:
     count as one, and are left with the same text.  Null texts stay null.
     """
     docs = docs.drop("n_removed", "_row", "_runs").withColumn("_row", F.xxhash64("doc_id", "text"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    order = ["doc_id", "_row", "at"]
 
+    # Batches settle what they can: of a line or run that is common to many
+    # texts, each sends on one place, so no key gathers all of them.
     def lines_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in by_bytes(batch.column("text"), 1_000_000):
-                words = Words(batch.column("text").slice(a, b - a))
-                lines, at = kept_lines(words, run)
-                text = np.searchsorted(words.first, at, "right") - 1
-                row = batch.column("_row").slice(a, b - a).to_numpy()
-                yield pa.RecordBatch.from_arrays([pa.array(lines.view(np.int64)), pa.array(row[text]), pa.array((at - words.first[text]).astype(np.int32))], ["line", "_row", "at"])
-
-    lines = stored(docs.select("text", "_row").mapInArrow(lines_of, "line bigint, _row bigint, at int"), "lines")
-    again = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line")
-    places = lines.join(again, "line").groupBy("_row").agg(F.collect_set("at").alias("at"))  # no more than a text has words
+        for part in text_ranges(batches):
+            words = Words(part.column("text"))
+            lines, at = kept_lines(words, run)
+            text = np.searchsorted(words.first, at, "right") - 1
+            _, first, count = np.unique(lines, return_index=True, return_counts=True)
+            sent = np.zeros(len(lines), bool)
+            sent[first] = True
+            again = np.ones(len(lines), bool)
+            again[first[count == 1]] = False
+            yield _places(part, lines, text, at - words.first[text], sent, again)
 
     def runs_around(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in by_bytes(batch.column("text"), 1_000_000):
-                part = batch.slice(a, b - a)
-                words = Words(part.column("text"))
-                hashes = runs_of(words.hashes(), run)
-                at = part.column("at")
-                text = np.repeat(np.arange(b - a), pc.list_value_length(at).to_numpy())
-                line = words.first[text] + at.flatten().to_numpy()
-                first = np.maximum(line + LINE_WORDS - run, words.first[text])
-                last = np.minimum(line, words.first[text + 1] - run)
-                ok = last >= first
-                change = np.zeros(len(words.start) + 2, np.int64)
-                np.add.at(change, first[ok], 1)
-                np.add.at(change, last[ok] + 1, -1)
-                begin = np.flatnonzero(np.cumsum(change) > 0)
-                text = np.searchsorted(words.first, begin, "right") - 1
-                rows = pa.array(text)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[begin].view(np.int64)), part.column("doc_id").take(rows), part.column("_row").take(rows), pa.array((begin - words.first[text]).astype(np.int32))], ["run", "doc_id", "_row", "at"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    near = docs.select("doc_id", "text", "_row").join(places, "_row").select("doc_id", "text", "_row", "at")
-    runs = stored(near.mapInArrow(runs_around, f"run bigint, doc_id {kind}, _row bigint, at int").distinct(), "runs")
-    place = F.struct("doc_id", "_row", "at")
-    first = runs.groupBy("run").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("run", "first")
-    later = runs.join(first, "run").where(~place.eqNullSafe(F.col("first"))).groupBy("_row").agg(F.collect_set("at").alias("_runs"))
+        for part in text_ranges(batches):
+            words = Words(part.column("text"))
+            at = part.column("at")
+            text = np.repeat(np.arange(len(part)), pc.list_value_length(at).to_numpy())
+            line = words.first[text] + at.flatten().to_numpy()
+            first = np.maximum(line + LINE_WORDS - run, words.first[text])
+            last = np.minimum(line, words.first[text + 1] - run)
+            change = np.zeros(len(words.start) + 2, np.int64)
+            np.add.at(change, first, 1)
+            np.add.at(change, last + 1, -1)
+            begin = np.flatnonzero(np.cumsum(change) > 0)
+            text = np.searchsorted(words.first, begin, "right") - 1
+            runs = runs_of(words.hashes(), run)[begin]
+            rank = np.empty(len(part), np.int64)
+            rank[pc.sort_indices(pa.table({"a": part.column("doc_id"), "b": part.column("_row")}), [("a", "ascending"), ("b", "ascending")], null_placement="at_start").to_numpy()] = np.arange(len(part))
+            by_run = np.lexsort((begin, rank[text], runs))
+            new = np.concatenate([[True], np.diff(runs[by_run]) != 0])[: len(runs)]
+            first, sent = np.empty(len(runs), np.int64), np.empty(len(runs), bool)
+            first[by_run], sent[by_run] = by_run[np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))], new
+            row, at = part.column("_row").to_numpy()[text], begin - words.first[text]
+            yield _places(part, runs, text, at, sent, (row != row[first]) | (at != at[first]))
+
+    schema = f"hash bigint, doc_id {kind}, _row bigint, at int, again boolean"
+    same = Window.partitionBy("hash").orderBy(*order)
+    repeated = F.col("again") | F.lag("at").over(same).isNotNull() | F.lead("at").over(same).isNotNull()
+    lines = docs.select("doc_id", "text", "_row").mapInArrow(lines_of, schema).withColumn("again", repeated).where("again")
+    at_lines = lines.groupBy("_row").agg(F.collect_set("at").alias("at"))  # no more than a text has words
+    # All columns go along, so that both joins use one shuffle of the texts.
+    near = docs.withColumnRenamed("at", "_at").join(at_lines.hint("shuffle_hash"), "_row")
+    runs = near.mapInArrow(runs_around, schema).withColumn("again", F.col("again") | (F.first("_row").over(same) != F.col("_row")) | (F.first("at").over(same) != F.col("at"))).where("again")
+    later = runs.groupBy("_row").agg(F.collect_set("at").alias("_runs")).hint("shuffle_hash")
 
     columns = [c for c in docs.columns if c != "_row"]
     text_at = columns.index("text")
@@ -120,6 +128,26 @@ def remove_repeated_runs(docs: DataFrame, run: int = 50) -> DataFrame:
     return docs.join(later, "_row", "left").select(*[F.col(f"`{c}`") for c in columns], "_runs").mapInArrow(delete, schema)
 
 
+def text_ranges(batches: Iterable[pa.RecordBatch], most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``most`` bytes of text, one row at least."""
+    for batch in batches:
+        for a, b in by_bytes(batch.column("text"), most):
+            if b > a:
+                yield batch.slice(a, b - a)
+
+
+def _places(part: pa.RecordBatch, hashes: np.ndarray, text: np.ndarray, at: np.ndarray, sent: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
+    """Places (text, at) with their hashes, to be compared with other batches if ``sent``.
+
+    ``again`` marks those that are known to repeat another; others are left out
+    unless sent, and what isn't sent gets a key of its own.
+    """
+    row = part.column("_row").to_numpy()[text]
+    own = mix(mix(row.view(np.uint64)) + at.astype(np.uint64))
+    key, rows = np.where(sent, hashes, own), pa.array(text)
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), part.column("doc_id").take(rows), pa.array(row), pa.array(at.astype(np.int32)), pa.array(again)], ["hash", "doc_id", "_row", "at", "again"])
+
+
 def without_runs(text: str, at: np.ndarray, run: int) -> tuple[str, int]:
     """``text`` without the ``run`` words from each place in ``at``, with the white space after them; words removed."""
     words, raw = Words(pa.array([text])), text.encode()
