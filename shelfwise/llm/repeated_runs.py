@@ -71,19 +71,24 @@ def remove_repeated_runs(docs: DataFrame, run: int = 50) -> DataFrame:
             words = Words(part.column("text"))
             lines, at = kept_lines(words, run)
             text = np.searchsorted(words.first, at, "right") - 1
-            _, first, count = np.unique(lines, return_index=True, return_counts=True)
-            sent = np.zeros(len(lines), bool)
-            sent[first] = True
-            again = np.ones(len(lines), bool)
-            again[first[count == 1]] = False
-            yield _places(part, lines, text, at - words.first[text], sent, again)
+            # A text that another repeats as a whole is one place more, before its first word.
+            whole = np.flatnonzero(np.diff(words.first) >= run)
+            lines = np.concatenate([lines, whole_texts(words)[whole]])
+            text, at = np.concatenate([text, whole]), np.concatenate([at - words.first[text], np.full(len(whole), -1)])
+            sent, first = _firsts(part, lines, text, at)
+            again = np.bincount(first, minlength=len(lines))[first] > 1
+            again[at < 0] = (part.column("_row").to_numpy()[text] != part.column("_row").to_numpy()[text[first]])[at < 0]
+            yield _places(part, lines, text, at, sent, again)
 
     def runs_around(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_ranges(batches):
             words = Words(part.column("text"))
             at = part.column("at")
-            text = np.repeat(np.arange(len(part)), pc.list_value_length(at).to_numpy())
-            line = words.first[text] + at.flatten().to_numpy()
+            text, at = np.repeat(np.arange(len(part)), pc.list_value_length(at).to_numpy()), at.flatten().to_numpy()
+            copies = np.zeros(len(part), bool)
+            copies[text[at < 0]] = True
+            text, at = text[~copies[text]], at[~copies[text]]
+            line = words.first[text] + at
             first = np.maximum(line + LINE_WORDS - run, words.first[text])
             last = np.minimum(line, words.first[text + 1] - run)
             change = np.zeros(len(words.start) + 2, np.int64)
@@ -92,23 +97,25 @@ def remove_repeated_runs(docs: DataFrame, run: int = 50) -> DataFrame:
             begin = np.flatnonzero(np.cumsum(change) > 0)
             text = np.searchsorted(words.first, begin, "right") - 1
             runs = runs_of(words.hashes(), run)[begin]
-            rank = np.empty(len(part), np.int64)
-            rank[pc.sort_indices(pa.table({"a": part.column("doc_id"), "b": part.column("_row")}), [("a", "ascending"), ("b", "ascending")], null_placement="at_start").to_numpy()] = np.arange(len(part))
-            by_run = np.lexsort((begin, rank[text], runs))
-            new = np.concatenate([[True], np.diff(runs[by_run]) != 0])[: len(runs)]
-            first, sent = np.empty(len(runs), np.int64), np.empty(len(runs), bool)
-            first[by_run], sent[by_run] = by_run[np.maximum.accumulate(np.where(new, np.arange(len(runs)), 0))], new
             row, at = part.column("_row").to_numpy()[text], begin - words.first[text]
-            yield _places(part, runs, text, at, sent, (row != row[first]) | (at != at[first]))
+            sent, first = _firsts(part, runs, text, at)
+            again = (row != row[first]) | (at != at[first])
+            copies = np.flatnonzero(copies)
+            none = np.zeros(len(copies), bool)
+            yield _places(
+                part, np.concatenate([runs, copies.astype(np.uint64)]), np.concatenate([text, copies]), np.concatenate([at, np.full(len(copies), -1)]),
+                np.concatenate([sent, none]), np.concatenate([again, ~none]),
+            )
 
     schema = f"hash bigint, doc_id {kind}, _row bigint, at int, again boolean"
     same = Window.partitionBy("hash").orderBy(*order)
-    repeated = F.col("again") | F.lag("at").over(same).isNotNull() | F.lead("at").over(same).isNotNull()
+    earlier = (F.first("_row").over(same) != F.col("_row")) | (F.first("at").over(same) != F.col("at"))
+    repeated = F.col("again") | earlier | ((F.col("at") >= 0) & F.lead("at").over(same).isNotNull())
     lines = docs.select("doc_id", "text", "_row").mapInArrow(lines_of, schema).withColumn("again", repeated).where("again")
     at_lines = lines.groupBy("_row").agg(F.collect_set("at").alias("at"))  # no more than a text has words
     # All columns go along, so that both joins use one shuffle of the texts.
     near = docs.withColumnRenamed("at", "_at").join(at_lines.hint("shuffle_hash"), "_row")
-    runs = near.mapInArrow(runs_around, schema).withColumn("again", F.col("again") | (F.first("_row").over(same) != F.col("_row")) | (F.first("at").over(same) != F.col("at"))).where("again")
+    runs = near.mapInArrow(runs_around, schema).withColumn("again", F.col("again") | earlier).where("again")
     later = runs.groupBy("_row").agg(F.collect_set("at").alias("_runs")).hint("shuffle_hash")
 
     columns = [c for c in docs.columns if c != "_row"]
@@ -136,6 +143,27 @@ def text_ranges(batches: Iterable[pa.RecordBatch], most: int = 8_000_000) -> Ite
                 yield batch.slice(a, b - a)
 
 
+def whole_texts(words: Words) -> np.ndarray:
+    """A hash of all words of each text, in their order."""
+    n = np.diff(words.first)
+    place = np.arange(len(words.start)) - np.repeat(words.first[:-1], n)
+    total = np.zeros(len(words.start) + 1, np.uint64)
+    np.cumsum(mix(words.hashes() + mix(place.astype(np.uint64))), out=total[1:])
+    return mix(total[words.first[1:]] - total[words.first[:-1]])
+
+
+def _firsts(part: pa.RecordBatch, hashes: np.ndarray, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each place is the first of its hash, by doc_id, row and place, and which one is."""
+    keys = pa.table({"a": part.column("doc_id"), "b": part.column("_row")})
+    rank = np.empty(len(part), np.int64)
+    rank[pc.sort_indices(keys, [("a", "ascending"), ("b", "ascending")], null_placement="at_start").to_numpy()] = np.arange(len(part))
+    order = np.lexsort((at, rank[text], hashes))
+    new = np.concatenate([[True], np.diff(hashes[order]) != 0])[: len(order)]
+    first, sent = np.empty(len(order), np.int64), np.empty(len(order), bool)
+    first[order], sent[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))], new
+    return sent, first
+
+
 def _places(part: pa.RecordBatch, hashes: np.ndarray, text: np.ndarray, at: np.ndarray, sent: np.ndarray, again: np.ndarray) -> pa.RecordBatch:
     """Places (text, at) with their hashes, to be compared with other batches if ``sent``.
 
@@ -149,8 +177,10 @@ def _places(part: pa.RecordBatch, hashes: np.ndarray, text: np.ndarray, at: np.n
 
 
 def without_runs(text: str, at: np.ndarray, run: int) -> tuple[str, int]:
-    """``text`` without the ``run`` words from each place in ``at``, with the white space after them; words removed."""
+    """``text`` without the ``run`` words from each place in ``at`` (-1: without any word), with the white space after them; words removed."""
     words, raw = Words(pa.array([text])), text.encode()
+    if at.min() < 0:
+        at = np.arange(len(words.start) - run + 1)
     change = np.zeros(len(words.start) + 1, np.int64)
     np.add.at(change, at, 1)
     np.add.at(change, at + run, -1)
