@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from shelfwise.functions.hashing import pair_bucket
 
@@ -11,12 +12,13 @@ USER, ITEM = "reviewerID", "asin"
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """128-bit digest of a whole row, nulls and nesting included.
+    """128-bit digest of a whole row, nulls, nesting and microseconds included.
 
     Lets a job drop exact repeats of wide rows (long review texts) while
     shuffling only the digest and the few columns it keeps.
     """
-    return F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
+    columns = [F.unix_micros(f.name).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in df.schema]
+    return F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
 def dedupe_reviews(reviews: DataFrame) -> DataFrame:
@@ -105,11 +107,11 @@ def dataset_summary(ratings: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(ratings: DataFrame, rsd: float = 0.003) -> DataFrame:
     """HyperLogLog++ estimates of distinct readers, books and pairs.
 
-    ``rsd`` 0.01 keeps the estimates well inside 2% of the exact counts while
-    each sketch stays a few kilobytes, merged map-side.
+    ``rsd`` 0.003 puts an error of 2% at more than six standard deviations;
+    each sketch takes some hundred kilobytes and is merged map-side.
     """
     return ratings.agg(
         F.approx_count_distinct(USER, rsd).cast("double").alias("approx_users"),

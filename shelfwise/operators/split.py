@@ -59,7 +59,6 @@ def kfold_assign(train: DataFrame, folds: int = 3, user: str = USER, item: str =
 
 def random_split(pairs: DataFrame, test_fraction: float = 0.2, seed: int = 0,
                  user: str = USER, item: str = ITEM) -> DataFrame:
-    """Seeded random split as ``DataFrame.randomSplit`` draws it; which pairs
-    go where may depend on partitioning, each pair appears once."""
-    train, test = pairs.select(user, item).randomSplit([1.0 - test_fraction, test_fraction], seed)
-    return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    """Seeded random split, drawn in one pass so that each pair appears once;
+    which pairs go where may depend on partitioning."""
+    return pairs.select(user, item, F.when(F.rand(seed) < test_fraction, "test").otherwise("train").alias("split"))

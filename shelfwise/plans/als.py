@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from shelfwise.operators.encode import frequency_index
 from shelfwise.operators.reclists import exclude_seen
 from shelfwise.operators.split import kfold_assign, train_pairs
 from shelfwise.plans import inputs
+from shelfwise.plans.ingest import export_ratings
 from shelfwise.sources.workspace import new_run_dir, write_parquet
 
 USER, ITEM = "reviewerID", "asin"
@@ -39,16 +39,25 @@ class Prepared:
     warm: DataFrame
 
 
-def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    """Encode ids by frequency over all rating rows, split pairs, keep both persisted."""
-    ratings = inputs.review_ratings(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    split = inputs.split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+def prepare_ratings(ratings: DataFrame) -> Prepared:
+    """Encode the ids of rating rows ``(reviewerID, asin, rating)`` by frequency and split their pairs.
+
+    ``ratings`` should be a written table, as it is read several times.  The
+    encoded pairs are written too, since every iteration of a fit reads them.
+    """
+    split = inputs.split_of(ratings)
     dictionary = frequency_index(ratings).select("kind", "id", "idx")
-    train = A.encode_pairs(train_pairs(split).select(USER, ITEM, "rating"), dictionary).persist(StorageLevel.MEMORY_AND_DISK)
-    warm = A.encode_pairs(warm_test_pairs(split), dictionary).persist(StorageLevel.MEMORY_AND_DISK)
+    root = new_run_dir(ratings.sparkSession, "als_pairs")
+    train = write_parquet(A.encode_pairs(train_pairs(split).select(USER, ITEM, "rating"), dictionary), f"{root}/train")
+    warm = write_parquet(A.encode_pairs(warm_test_pairs(split), dictionary), f"{root}/warm")
     return Prepared(ratings, split, dictionary, train, warm)
 
 
+def prepare(spark: SparkSession, data_dir: str) -> Prepared:
+    """The reviews of a data folder, ready for the factor model."""
+    return prepare_ratings(inputs.stored_ratings(spark, data_dir))
+
+
 def save_model(model: ALSModel, path: str) -> None:
     """Save the model to ``path``, replacing an earlier model there."""
     model.write().overwrite().save(path)
@@ -112,6 +121,21 @@ def als_evaluate_job(spark: SparkSession, data_dir: str, rank: int = 1, max_iter
     return evaluate(prep, A.AlsParams(rank, max_iter, reg_param), new_run_dir(spark, "als_evaluate_job"))
 
 
+def csv_als_evaluate_job(spark: SparkSession, data_dir: str, rank: int = 1, max_iter: int = 10,
+                         reg_param: float = 0.5) -> DataFrame:
+    """The main job on ratings from the text export, with the sizes of its input and split."""
+    root = new_run_dir(spark, "csv_als_evaluate_job")
+    rows = export_ratings(spark, data_dir).select(F.col("reviewerID"), F.col("productID").alias(ITEM), "rating")
+    prep = prepare_ratings(write_parquet(rows, f"{root}/ratings"))
+    sizes = prep.ratings.agg(F.count(F.lit(1)).alias("n_rows")).crossJoin(prep.split.agg(
+        F.count_if(F.col("split") == "train").alias("n_train_pairs"), F.count_if(F.col("split") == "test").alias("n_test_pairs")))
+    row = evaluate(prep, A.AlsParams(rank, max_iter, reg_param), root).crossJoin(sizes)
+    return row.select(
+        "rank", "max_iter", "reg_param", "n_rows", "n_train_pairs", "n_test_pairs", "n_scored", "rmse",
+        "map", "recall_at_5", "recall_at_10", "recall_at_50", "ndcg", "n_users",
+    )
+
+
 def als_rank_sweep(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS) -> DataFrame:
     """The main evaluation for each rank (10 iterations, regularisation 0.5), one row each."""
     prep = prepare(spark, data_dir)
@@ -123,13 +147,14 @@ def als_rank_sweep(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS) -> Dat
     return out
 
 
-def als_cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
-    """3-fold cross-validation over the 36-point grid; the best point is
+def als_cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 4, ranks=GRID_RANKS,
+                       max_iters=GRID_MAX_ITERS, reg_params=GRID_REG_PARAMS) -> DataFrame:
+    """3-fold cross-validation over the grid (36 points by default); the best point is
     refitted on all train pairs and saved.  One row per grid point."""
     prep = prepare(spark, data_dir)
     folds = kfold_assign(train_pairs(prep.split))
     data = A.encode_pairs(train_pairs(prep.split).select(USER, ITEM, "rating").join(folds, [USER, ITEM]), prep.dictionary)
-    grid = [A.AlsParams(r, m, g) for r in GRID_RANKS for m in GRID_MAX_ITERS for g in GRID_REG_PARAMS]
+    grid = [A.AlsParams(r, m, g) for r in ranks for m in max_iters for g in reg_params]
     scores, best = A.cross_validate(data, grid, parallelism)
     best_i = min(range(len(grid)), key=lambda i: (scores[i], grid[i].rank, grid[i].max_iter, grid[i].reg_param))
     save_model(best, f"{new_run_dir(spark, 'als_cross_validate')}/best_model")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import ratings as R
 from shelfwise.operators.split import train_test_split
 from shelfwise.sources.tables import read_table
+from shelfwise.sources.workspace import new_run_dir, write_parquet
 
 
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +26,30 @@ def pair_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.pair_ratings(review_ratings(spark, data_dir))
 
 
+def stored_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating rows, written once as a narrow table.
+
+    Finding repeated deliveries takes every column of the reviews, their texts
+    included, so a job that needs the ratings more than once starts from here.
+    """
+    return write_parquet(review_ratings(spark, data_dir), f"{new_run_dir(spark, 'ratings')}/rows")
+
+
+def split_of(ratings: DataFrame) -> DataFrame:
+    """Pairs of rating rows with ``rating, bucket, split``, written as a table."""
+    pairs = train_test_split(R.pair_ratings(ratings)).select("reviewerID", "asin", "rating", "bucket", "split")
+    return write_parquet(pairs, f"{new_run_dir(ratings.sparkSession, 'ratings')}/split")
+
+
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs with ``rating, bucket, split``; built from the reviews each time."""
-    return train_test_split(pair_ratings(spark, data_dir)).select(
-        "reviewerID", "asin", "rating", "bucket", "split"
-    )
+    """The pairs of the reviews with ``rating, bucket, split``; one scan, however often the result is read."""
+    return split_of(review_ratings(spark, data_dir))
+
+
+def rated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The rating rows and the split of their pairs, from one scan of the reviews."""
+    ratings = stored_ratings(spark, data_dir)
+    return ratings, split_of(ratings)
 
 
 # Rating rows: distinct reviews with a 1..5 star rating.

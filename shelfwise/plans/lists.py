@@ -156,8 +156,7 @@ EXCLUDE_SEEN_RECOMMENDATIONS_SQL = f"WITH {_EXCLUDED_CTE} SELECT * FROM excluded
 
 def ranking_eval_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per evaluated reader: the filtered ranked list with their test and train books."""
-    split = inputs.split(spark, data_dir)
-    ratings = inputs.review_ratings(spark, data_dir)
+    ratings, split = inputs.rated(spark, data_dir)
     latest, filtered = _filtered_lists(spark, data_dir, split)
     evaluated = K.evaluated_readers(latest, split, ratings).select(USER)
     recommended = filtered.groupBy(USER).agg(F.sort_array(F.collect_list(F.struct("position", "productID"))).alias("p"))
@@ -200,8 +199,7 @@ SUMMARY_SELECT = """SELECT coalesce(avg(precision_curve), 0) AS map, coalesce(av
 
 
 def _stored_list_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = inputs.split(spark, data_dir)
-    ratings = inputs.review_ratings(spark, data_dir)
+    ratings, split = inputs.rated(spark, data_dir)
     latest, filtered = _filtered_lists(spark, data_dir, split)
     return K.per_user_metrics(latest, filtered, split, ratings)
 
@@ -254,7 +252,8 @@ POPULARITY_TOP50_SQL = f"WITH {SPLIT_CTES}, {_POPULAR_CTE} SELECT * FROM popular
 
 def popularity_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking report of the popularity list given to every reader, seen books removed."""
-    return K.popularity_metrics(inputs.split(spark, data_dir), inputs.review_ratings(spark, data_dir))
+    ratings, split = inputs.rated(spark, data_dir)
+    return K.popularity_metrics(split, ratings)
 
 
 POPULARITY_RANKING_METRICS_SQL = f"""WITH {SPLIT_CTES}, {_POPULAR_CTE},

@@ -79,7 +79,7 @@ def random_split_80_20(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequency_index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reader and book codes ordered by rating-row count, most frequent first."""
-    return E.frequency_index(inputs.review_ratings(spark, data_dir))
+    return E.frequency_index(inputs.stored_ratings(spark, data_dir))
 
 
 FREQUENCY_INDEX_IDS_SQL = f"""WITH {REVIEW_RATINGS_CTE},
@@ -90,7 +90,7 @@ SELECT kind, id, n_rows, (row_number() OVER (PARTITION BY kind ORDER BY n_rows D
 
 def label_index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reader and book codes in sorted id order."""
-    return E.label_index(inputs.review_ratings(spark, data_dir))
+    return E.label_index(inputs.stored_ratings(spark, data_dir))
 
 
 LABEL_INDEX_IDS_SQL = f"""WITH {REVIEW_RATINGS_CTE},
@@ -101,7 +101,7 @@ SELECT kind, id, (dense_rank() OVER (PARTITION BY kind ORDER BY id) - 1)::INTEGE
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of the rating data and its split."""
-    return R.dataset_summary(inputs.review_ratings(spark, data_dir), inputs.split(spark, data_dir))
+    return R.dataset_summary(*inputs.rated(spark, data_dir))
 
 
 DATASET_SUMMARY_SQL = f"""WITH {SPLIT_CTES}
@@ -124,7 +124,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book: rating rows, readers, train pairs and mean pair rating."""
-    return R.book_rating_stats(inputs.review_ratings(spark, data_dir), inputs.split(spark, data_dir))
+    return R.book_rating_stats(*inputs.rated(spark, data_dir))
 
 
 BOOK_RATING_STATS_SQL = f"""WITH {SPLIT_CTES}
@@ -135,7 +135,7 @@ FROM pair_split s GROUP BY asin"""
 
 def reader_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reader: rating rows, books, train and test pairs, mean rating, first and last review."""
-    return R.reader_rating_stats(inputs.review_ratings(spark, data_dir), inputs.split(spark, data_dir))
+    return R.reader_rating_stats(*inputs.rated(spark, data_dir))
 
 
 READER_RATING_STATS_SQL = f"""WITH {SPLIT_CTES},
@@ -206,7 +206,8 @@ SELECT count(*) AS n_test_pairs, count(*) FILTER (WHERE uk AND ik) AS n_warm,
 
 def known_item_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rating rows whose book has a train pair."""
-    return B.known_item_test_rows(inputs.split(spark, data_dir), inputs.review_ratings(spark, data_dir))
+    ratings, split = inputs.rated(spark, data_dir)
+    return B.known_item_test_rows(split, ratings)
 
 
 KNOWN_ITEM_TEST_ROWS_SQL = f"""WITH {SPLIT_CTES}
@@ -230,7 +231,8 @@ def items_per_user_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reader: sorted books of their test rows (repeats kept) and of their train pairs."""
     from shelfwise.operators.ranking import items_per_user
 
-    return items_per_user(inputs.split(spark, data_dir), inputs.review_ratings(spark, data_dir))
+    ratings, split = inputs.rated(spark, data_dir)
+    return items_per_user(split, ratings)
 
 
 ITEMS_PER_USER_LISTS_SQL = f"""WITH {SPLIT_CTES},

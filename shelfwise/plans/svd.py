@@ -3,7 +3,6 @@ ratings, correlation of books over the latent factors, and what is built on it."
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,13 +13,9 @@ from shelfwise.plans import inputs
 from shelfwise.sources.workspace import new_run_dir, write_parquet
 
 
-def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def item_svd_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-3 book factors (rows of V S) and singular values of the train matrix."""
-    return S.item_factors(train_pairs(_split(spark, data_dir)))
+    return S.item_factors(train_pairs(inputs.split(spark, data_dir)))
 
 
 def similar_items_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,23 +25,22 @@ def similar_items_top10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_union_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test reader, the union of neighbours of the books in their own test rows."""
-    split = _split(spark, data_dir)
+    split = inputs.split(spark, data_dir)
     similar = I.similar_items(S.item_factors(train_pairs(split)), 10)
     return I.neighbour_union(split, similar)
 
 
 def set_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the neighbour union against each reader's test books."""
-    split = _split(spark, data_dir)
+    split = inputs.split(spark, data_dir)
     similar = I.similar_items(S.item_factors(train_pairs(split)), 10)
     return I.set_precision_recall(split, I.neighbour_union(split, similar))
 
 
 def svd_predict_with_default(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per test row, 3 + 2 x mean correlation with the reader's train books; 0 when unknown."""
-    split = _split(spark, data_dir)
-    factors = S.item_factors(train_pairs(split))
-    return I.mean_correlation_estimates(split, inputs.review_ratings(spark, data_dir), factors)
+    ratings, split = inputs.rated(spark, data_dir)
+    return I.mean_correlation_estimates(split, ratings, S.item_factors(train_pairs(split)))
 
 
 def svd_rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +53,7 @@ def svd_rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 10 unseen books per reader by mean latent correlation with their train books."""
-    split = _split(spark, data_dir)
+    split = inputs.split(spark, data_dir)
     return I.recommend_by_similarity(split, S.item_factors(train_pairs(split)), 10)
 
 
@@ -67,11 +61,11 @@ def item_svd_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The item-similarity baseline: factorise, correlate, write the book-to-neighbours
     table, then set precision / recall and rating error in one row."""
     out = out_dir or new_run_dir(spark, "item_svd_job")
-    split = _split(spark, data_dir)
+    ratings, split = inputs.rated(spark, data_dir)
     factors = S.item_factors(train_pairs(split))
     similar = write_parquet(I.similar_items(factors, 10), f"{out}/neighbours")
     pr = I.set_precision_recall(split, I.neighbour_union(split, similar))
-    pred = I.mean_correlation_estimates(split, inputs.review_ratings(spark, data_dir), factors)
+    pred = I.mean_correlation_estimates(split, ratings, factors)
     err = pred.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2)).alias("rmse"))
     head = factors.agg(F.count(F.lit(1)).alias("n_items"), F.first("s1").alias("s1"),
                        F.first("s2").alias("s2"), F.first("s3").alias("s3"))

@@ -18,8 +18,8 @@ Every output of batch N is written once, into a fresh
 ``batch_id=N/attempt=<id>`` folder.  When a batch is replayed after a stop
 (the checkpoint folder records which batches committed), outputs that
 already have a complete attempt are left as they are; an attempt cut off
-before its commit holds no data files, so readers never see it.  The seen
-table is read only for earlier batches.  So a stop and restart neither loses
+before its commit may leave files, but readers take one complete attempt of
+each batch and nothing else.  The seen table is read only for earlier batches.  So a stop and restart neither loses
 nor doubles rows, and nothing already written is deleted.  Late lines are
 never dropped: nothing here uses a watermark.
 """
@@ -40,50 +40,43 @@ LATEST_ORDER = ["unixReviewTime", "offset"]
 LATEST_COLUMNS = ["reviewerID", "asin", "overall", "unixReviewTime", "offset"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _complete(spark: SparkSession, table_dir: str, batch_id: int | str = "*") -> dict[int, str]:
+    """The folder of one finished attempt for each batch that has any."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch_id={batch_id}/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    attempts = sorted((f.getPath().getParent() for f in found), key=lambda p: p.toString(), reverse=True)
+    return {int(p.getParent().getName().removeprefix("batch_id=")): p.toString() for p in attempts}
 
 
-def _complete(spark: SparkSession, batch_dir: str) -> bool:
-    """Whether some attempt under ``batch_dir`` finished its write."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{batch_dir}/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return found is not None and len(found) > 0
+def _read(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The finished batches of a table, or those before one; None if there are none."""
+    paths = [p for b, p in _complete(spark, table_dir).items() if before is None or b < before]
+    return spark.read.option("basePath", table_dir).parquet(*paths) if paths else None
 
 
 def _write_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
     """Write one batch's rows into a new attempt folder, unless a complete one exists."""
-    batch_dir = f"{table_dir}/batch_id={batch_id}"
-    if not _complete(df.sparkSession, batch_dir):
-        df.write.mode("errorifexists").parquet(f"{batch_dir}/attempt=a{uuid.uuid4().hex}")
-
-
-def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    if not _complete(df.sparkSession, table_dir, batch_id):
+        df.write.mode("errorifexists").parquet(f"{table_dir}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
 
 
 def process_batch(batch: DataFrame, batch_id: int, out_dir: str, keep_latest: bool) -> None:
     """Handle one micro-batch (see the module notes); safe to run again for the same id."""
     spark = batch.sparkSession
     distinct = RL.distinct_lines(batch)
-    seen = _read_before(spark, f"{out_dir}/seen", batch_id)
+    seen = _read(spark, f"{out_dir}/seen", batch_id)
     fresh = distinct if seen is None else distinct.join(seen.select("digest"), "digest", "left_anti")
     classified = RL.classify(fresh.drop("digest")).persist()
-    part = f"batch_id={batch_id}"
     _write_once(RL.valid_reviews(classified), f"{out_dir}/reviews", batch_id)
     _write_once(RL.rejected_lines(classified), f"{out_dir}/quarantine", batch_id)
     _write_once(classified.select(RL.text_digest("text").alias("digest"), "offset"), f"{out_dir}/seen", batch_id)
     if keep_latest:
-        previous = _read_before(spark, f"{out_dir}/latest", batch_id)
+        previous = _read(spark, f"{out_dir}/latest", batch_id)
         if previous is not None:
             last = previous.agg(F.max("batch_id")).first()[0]
             previous = previous.where(F.col("batch_id") == last).select(*LATEST_COLUMNS) if last is not None else None
-        rows = spark.read.parquet(f"{out_dir}/reviews/{part}").select(*LATEST_COLUMNS)
+        rows = spark.read.parquet(_complete(spark, f"{out_dir}/reviews", batch_id)[batch_id]).select(*LATEST_COLUMNS)
         _write_once(merge_latest(previous, rows, LATEST_KEYS, LATEST_ORDER), f"{out_dir}/latest", batch_id)
     classified.unpersist()
 
@@ -111,15 +104,15 @@ def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: s
 
 def ingested_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """All review rows ingested so far."""
-    return spark.read.parquet(f"{out_dir}/reviews").drop("batch_id").select(*RL.REVIEW_COLUMNS)
+    return _read(spark, f"{out_dir}/reviews").drop("batch_id").select(*RL.REVIEW_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id").select(*RL.QUARANTINE_COLUMNS)
+    return _read(spark, f"{out_dir}/quarantine").drop("batch_id").select(*RL.QUARANTINE_COLUMNS)
 
 
 def latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current review per reader and book after the last processed batch."""
-    table = spark.read.parquet(f"{out_dir}/latest")
+    table = _read(spark, f"{out_dir}/latest")
     last = table.agg(F.max("batch_id")).first()[0]
     return table.where(F.col("batch_id") == last).select(*LATEST_COLUMNS)
