@@ -9,10 +9,12 @@ Texts of tokenizers that aren't known to split so are encoded whole.
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import chain
 
@@ -27,10 +29,12 @@ PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[^ \n{_LETTERS}]+|[ \n]+\Z|[ \n]+(?=[ \n
 OTHER = re.compile(r"['|\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u0100-\U0010ffff]")
 #: In other texts a cut lies before a blank that precedes a visible character.
 CUT = re.compile(r"(?= \S)")
+#: Texts with a blank or line end before other white space or at the end, or with signs that mark words here.
+UNEVEN = r"[ \n]([\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)|[\x{00}\x{01}]"
 #: Pieces that keep their ids when they stand on lines of their own.
 ALONE = re.compile(r" ?\S+")
 #: Remembered pieces; beyond it only those of the texts at hand are kept.
-MEMO_PIECES = 600_000
+MEMO_PIECES = 500_000
 #: Longer pieces are not remembered.
 MEMO_CHARS = 100
 #: Pieces that are encoded in one call.
@@ -52,7 +56,8 @@ class TextEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        self.memo: dict = {}
+        self.memo: dict = {}  # of pieces
+        self.words: dict = {}  # of what stands between blanks
         self.by_piece = False
         if path.endswith(".json"):
             from tokenizers import Tokenizer
@@ -69,13 +74,39 @@ class TextEncoder:
             model = sentencepiece.SentencePieceProcessor(model_file=path)
             self.encode = lambda texts: model.encode(texts, num_threads=1)
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
-        return self._joined(texts, _slices, b"".join)
+    def ids(self, column: pa.Array) -> list[bytes]:
+        """The ids of each text (null: none) as little-endian unsigned 32-bit integers."""
+        with no_collection():
+            return self._column(column, _slices, b"".join, _gathered)
 
-    def counts(self, texts: list[str]) -> list[int]:
+    def counts(self, column: pa.Array) -> list[int]:
         """The number of ids of each text.  One encoder gives either ids or counts."""
-        return self._joined(texts, lambda ids, ends: np.diff(ends, prepend=0).tolist(), sum)
+
+        def add(each: list[int], word: np.ndarray, ends: np.ndarray) -> list[int]:
+            return np.diff(np.concatenate([[0], np.cumsum(np.array(each, np.int64)[word])])[ends], prepend=0).tolist()
+
+        with no_collection():
+            return self._column(column, lambda ids, ends: np.diff(ends, prepend=0).tolist(), sum, add)
+
+    def _column(self, column: pa.Array, values: Callable, join: Callable, gather: Callable) -> list:
+        """Each text's value; most texts are cut at their blanks and line ends by Arrow, the others one by one."""
+        texts = pc.fill_null(column, "")
+        if not self.by_piece:
+            return self._joined(texts.to_pylist(), values, join)
+        odd = pc.match_substring_regex(texts, UNEVEN)
+        even = pc.replace_substring(texts.filter(pc.invert(odd)), "\n", " \x01")
+        words = pc.split_pattern(pc.binary_join_element_wise("\0", even, ""), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.words) > MEMO_PIECES:  # what is in use now is likely to come again
+            self.words = {w: self.words[w] for w in distinct if w in self.words}
+        new = [w for w in distinct if w not in self.words]
+        # The first word of a text and those of a line have no blank before them.
+        real = [w[1:] if w[0] == "\0" else "\n" + w[1:] if w[0] == "\x01" else " " + w for w in new]
+        self.words.update(zip(new, self._joined(real, values, join), strict=True))
+        found = iter(gather([self.words[w] for w in distinct], coded.indices.to_numpy(), words.offsets.to_numpy()[1:]))
+        other = iter(self._joined(texts.filter(odd).to_pylist(), values, join))
+        return [next(other if o else found) for o in odd.to_pylist()]
 
     def _joined(self, texts: list[str], values: Callable, join: Callable) -> list:
         """``values(ids, ends)`` gives one value for each piece from all their ids; ``join`` puts a text's together."""
@@ -114,6 +145,18 @@ def worker_encoder(path: str, use: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+@contextmanager
+def no_collection() -> Iterator[None]:
+    """Pause the search for reference cycles, which many small lists set off and which finds none here."""
+    was = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was:
+            gc.enable()
+
+
 def _chained(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), "<u4"), np.cumsum([len(x) for x in lists], dtype=np.int64)
 
@@ -123,6 +166,15 @@ def _slices(ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
     return [raw[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def _gathered(each: list[bytes], word: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The ids of texts, from those of distinct words, the words in order and where texts end among them."""
+    size = np.array([len(x) for x in each], np.int64) // 4
+    n = size[word]
+    total = np.concatenate([[0], np.cumsum(n)])
+    at = np.repeat((np.cumsum(size) - size)[word] - total[:-1], n) + np.arange(total[-1])
+    return _slices(np.frombuffer(b"".join(each), "<u4")[at], total[ends])
+
+
 def splits_into_words(spec: dict) -> bool:
     """Whether the tokenizer of this specification never merges across the cuts.
 
@@ -148,10 +200,9 @@ def by_bytes(column: pa.Array, most: int = BATCH_BYTES) -> Iterator[tuple[int, i
     return zip(edges[:-1], edges[1:], strict=True)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches, balanced by bytes, with their texts (null: empty)."""
+def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batches in parts that are balanced by bytes of text."""
     for batch in batches:
         for a, b in by_bytes(batch.column(text)):
             if b > a:
-                part = batch.slice(a, b - a)
-                yield part, pc.fill_null(part.column(text), "").to_pylist()
+                yield batch.slice(a, b - a)

@@ -82,7 +82,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, last, head = TaskContext.get().partitionId(), None, None
         for batch in batches:
-            for rows, texts in text_slices([batch]):
+            for rows in text_slices([batch]):
+                texts = rows.column("text").to_pylist()
                 for a in range(0, len(texts), 300):
                     ids, here = rows.column("doc_id").slice(a, 300), texts[a : a + 300]
                     own = signatures(here)

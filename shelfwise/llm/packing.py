@@ -52,9 +52,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, seen = worker_encoder(tokenizer, "ids"), TaskContext.get().partitionId(), Counter()
-        for batch, texts in text_slices(batches):
+        for batch in text_slices(batches):
             rows, starts, lengths, totals, ids, places = [], [], [], [], [], []
-            for row, raw in enumerate(encoder.ids(texts)):
+            for row, raw in enumerate(encoder.ids(batch.column("text"))):
                 raw += end
                 total, at = len(raw) // 4, 0
                 for n in [capacity] * (total // capacity) + rests[total % capacity]:

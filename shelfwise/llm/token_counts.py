@@ -23,8 +23,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
 
     def lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer, "counts")
-        for part, texts in text_slices(batches):
-            counts = pa.array(encoder.counts(texts), pa.int64())
+        for part in text_slices(batches):
+            counts = pa.array(encoder.counts(part.column("text")), pa.int64())
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("n_bytes"), counts], ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce("text", F.lit(""))

@@ -126,8 +126,8 @@ def write_shard(files: pafs.FileSystem, path: str, encoder: TextEncoder, batches
     keys, sizes, no_key = [], [], 0
     end = np.array([end_id], "<u4").tobytes()
     with files.open_output_stream(f"{path}.ids") as payload:
-        for part, texts in text_slices(batches):
-            ids = [raw + end for raw in encoder.ids(texts)]
+        for part in text_slices(batches):
+            ids = [raw + end for raw in encoder.ids(part.column("text"))]
             payload.write(np.frombuffer(b"".join(ids), "<u4").astype(kind).tobytes())
             sizes += [len(raw) // 4 for raw in ids]
             no_key += part.column("doc_id").null_count

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -15,7 +16,7 @@ from shelfwise.llm.token_files import KeyIndex, read_token_files, write_token_fi
 
 TEXTS = [
     "", "  ", "a  b", " a", "a ", "a\n b", "a \n b\t c", "x<|endoftext|> y", "don't  stop 's", "É é é e", "a\x85b \x1c c", "日本 語",
-    "a\n\nb", "a \n\nb \n", "\n", "it.\nOf the. (x) [y] 12a 3.4", "²a ½ b²", "x÷y×z a÷ ÷", "word " * 3000, "ab" * 20000, "\U0001d4b3 y 1 23 456", "p<|x b|> q",
+    "a\n\nb", "a \n\nb \n", "\n", "it.\nOf the. (x) [y] 12a 3.4", "²a ½ b²", "x÷y×z a÷ ÷", "word " * 3000, "ab" * 20000, "\U0001d4b3 y 1 23 456", "p<|x b|> q", "\0a \x01b", "a\nb c\nd. e", "\na b", " a\u3000b \u3000c", "Same words. Same words.",
 ]
 SCHEMA = "doc_id bigint, text string, ids string"
 ROWS = [(i, t, "x") for i, t in enumerate(TEXTS)] + [(None, "no id", None), (None, None, None), (3, "a second text with this id", "y"), (99, None, "y")]
@@ -26,7 +27,7 @@ def test_pieces_give_the_ids_of_whole_texts(name):
     encoder, plain = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
     assert encoder.by_piece
     for _ in range(2):
-        for text, raw in zip(TEXTS, encoder.ids(TEXTS), strict=True):
+        for text, raw in zip(TEXTS, encoder.ids(pa.array(TEXTS)), strict=True):
             assert np.frombuffer(raw, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:40]
 
 
