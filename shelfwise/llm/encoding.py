@@ -33,8 +33,8 @@ CUT = re.compile(r"(?= \S)")
 UNEVEN = r"[ \n]([\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)|[\x{00}\x{01}]"
 #: Pieces that keep their ids when they stand on lines of their own.
 ALONE = re.compile(r" ?\S+")
-#: Remembered pieces; beyond it only those of the texts at hand are kept.
-MEMO_PIECES = 500_000
+#: Remembered pieces, and words of one piece or more; beyond it only those of the texts at hand are kept.
+MEMO_PIECES, MEMO_WORDS = 900_000, 250_000
 #: Longer pieces are not remembered.
 MEMO_CHARS = 100
 #: Pieces that are encoded in one call.
@@ -98,7 +98,7 @@ class TextEncoder:
         words = pc.split_pattern(pc.binary_join_element_wise("\0", even, ""), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.words) > MEMO_PIECES:  # what is in use now is likely to come again
+        if len(self.words) > MEMO_WORDS:  # what is in use now is likely to come again
             self.words = {w: self.words[w] for w in distinct if w in self.words}
         new = [w for w in distinct if w not in self.words]
         # The first word of a text and those of a line have no blank before them.

@@ -23,6 +23,10 @@ from shelfwise.llm.encoding import text_slices, worker_encoder
 from shelfwise.llm.store import stored
 
 
+#: Rows of the table of places before each part that are broadcast, of some 30 bytes each.
+BROADCAST_ROWS = 1_000_000
+
+
 def piece_lengths(n_tokens: int, capacity: int) -> list[int]:
     """Lengths of the pieces of a document: whole sequences, then ever smaller shares of one.
 
@@ -79,11 +83,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    base, n_sequences = [], 0
-    for length, n in sorted((r["length"], r["n"]) for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()):
+    base, n_sequences, n_rows = [], 0, 0
+    for length, n, parts in sorted(counts.groupBy("length").agg(F.sum("n"), F.count(F.lit(1))).collect()):
         full = n // (capacity // length)
         base.append((length, n_sequences, full * (capacity // length)))
-        n_sequences += full
+        n_sequences, n_rows = n_sequences + full, n_rows + parts
+    if n_rows <= BROADCAST_ROWS:  # else Spark joins it by a shuffle
+        before = F.broadcast(before)
     classes = docs.sparkSession.createDataFrame(base, "length bigint, first bigint, whole bigint")  # at most `capacity` rows
     each = F.lit(capacity) / F.col("length")
     placed = (
