@@ -34,7 +34,7 @@ UNEVEN = r"[ \n]([\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2
 #: Pieces that keep their ids when they stand on lines of their own.
 ALONE = re.compile(r" ?\S+")
 #: Remembered pieces, and words of one piece or more; beyond it only those of the texts at hand are kept.
-MEMO_PIECES, MEMO_WORDS = 900_000, 250_000
+MEMO_PIECES, MEMO_WORDS = 400_000, 120_000
 #: Longer pieces are not remembered.
 MEMO_CHARS = 100
 #: Pieces that are encoded in one call.
