@@ -15,7 +15,8 @@ from shelfwise.operators.encode import frequency_index
 from shelfwise.operators.reclists import exclude_seen
 from shelfwise.operators.split import kfold_assign, train_pairs
 from shelfwise.plans import inputs
-from shelfwise.plans.ingest import export_ratings
+from shelfwise.plans.ingest import export_ratings, ingest_lines, rating_csv
+from shelfwise.sources.review_lines import read_line_files
 from shelfwise.sources.workspace import new_run_dir, write_parquet
 
 USER, ITEM = "reviewerID", "asin"
@@ -136,6 +137,21 @@ def csv_als_evaluate_job(spark: SparkSession, data_dir: str, rank: int = 1, max_
     )
 
 
+def review_file_model(spark: SparkSession, path: str, params: A.AlsParams = A.AlsParams()) -> DataFrame:
+    """From JSON review files (gzip or plain) to predictions for the warm test pairs.
+
+    Rejected lines are set aside with a reason, accepted ones become the rating
+    CSV, and the model is fitted on what that CSV holds, then saved.
+    """
+    root = new_run_dir(spark, "review_file_model")
+    reviews, _ = ingest_lines(read_line_files(spark, path), root)
+    rows = rating_csv(reviews, f"{root}/ratings_csv").select("reviewerID", F.col("productID").alias(ITEM), "rating")
+    prep = prepare_ratings(write_parquet(rows, f"{root}/ratings"))
+    model = A.fit(prep.train, params)
+    save_model(model, f"{root}/model")
+    return _scored(model, prep).withColumnRenamed(ITEM, "productID")
+
+
 def als_rank_sweep(spark: SparkSession, data_dir: str, ranks=SWEEP_RANKS) -> DataFrame:
     """The main evaluation for each rank (10 iterations, regularisation 0.5), one row each."""
     prep = prepare(spark, data_dir)

@@ -21,7 +21,11 @@ RATING_CSV_SCHEMA = "productID string, rating double, reviewerID string, reviewT
 
 
 def _ingested(spark: SparkSession, data_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    lines = spark.read.schema(RL.REVIEW_LINES_SCHEMA).parquet(table_path(data_dir, "review_lines"))
+    return ingest_lines(spark.read.schema(RL.REVIEW_LINES_SCHEMA).parquet(table_path(data_dir, "review_lines")), out_dir)
+
+
+def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the reviews and the rejected lines of a raw line table under ``out_dir``."""
     classified = RL.classify(RL.distinct_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     reviews = write_parquet(RL.valid_reviews(classified), f"{out_dir}/reviews")
     quarantine = write_parquet(RL.rejected_lines(classified), f"{out_dir}/quarantine")
@@ -57,12 +61,17 @@ def prepare_rating_csv(spark: SparkSession, data_dir: str, n: int = 100_000, out
     )
     cutoff = nth_smallest(parsed, "offset", n)
     first = parsed.where(F.col("offset") <= cutoff) if cutoff is not None else parsed.limit(0)
-    renamed = first.orderBy("offset").select(
+    return rating_csv(first.orderBy("offset"), f"{out}/ratings_csv")
+
+
+def rating_csv(reviews: DataFrame, path: str) -> DataFrame:
+    """Write parsed reviews as the rating CSV and read it back."""
+    renamed = reviews.select(
         F.col("asin").alias("productID"), F.col("overall").alias("rating"),
         "reviewerID", "reviewTime", "verified",
     )
-    write_csv(renamed, f"{out}/ratings_csv")
-    return read_csv(spark, f"{out}/ratings_csv", RATING_CSV_SCHEMA)
+    write_csv(renamed, path)
+    return read_csv(reviews.sparkSession, path, RATING_CSV_SCHEMA)
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:

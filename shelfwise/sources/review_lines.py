@@ -10,7 +10,7 @@ crosses the shuffle once (as the raw line) rather than also as the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -30,6 +30,19 @@ REVIEW_COLUMNS = ("offset", "file_name", "reviewerID", "asin", "overall", "verif
 QUARANTINE_COLUMNS = ("offset", "file_name", "line", "reason")
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of JSON text files, gzip or plain, with the columns of a raw line table.
+
+    Offsets follow the order in which Spark reads the files; they are unique,
+    and gaps between files mean nothing.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("offset"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("value").alias("line"), F.col("_metadata.file_modification_time").alias("arrived_at"),
+    )
+
+
 def text_digest(text: str | F.Column) -> F.Column:
     """SHA-256 of a trimmed line text: the identity of a line for de-duplication."""
     return F.sha2(F.col(text) if isinstance(text, str) else text, 256)
