@@ -35,3 +35,14 @@ def linked_groups(links: DataFrame) -> DataFrame:
         small = _to_smallest(large)
         small = small.select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b").unionByName(small.select("a", F.col("least").alias("b")))
         links = stored(small.distinct(), "links")
+
+
+def group_names(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """print and component_id, the smallest doc_id of its group, for each print of ``rows`` (doc_id, print).
+
+    ``groups`` is what ``linked_groups`` says of the prints.
+    """
+    distinct = rows.groupBy("print").agg(F.min("doc_id").alias("first_id"))
+    rooted = distinct.join(groups.withColumnRenamed("member", "print"), "print", "left").withColumn("root", F.coalesce("least", "print"))
+    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(first, "root").select("print", "component_id")

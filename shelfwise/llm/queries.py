@@ -14,6 +14,7 @@ from shelfwise.llm.personal_data import KINDS, find_personal_data, listed
 from shelfwise.llm.repeated_runs import remove_repeated_runs
 from shelfwise.llm.sharding import assign_shards
 from shelfwise.llm.simhash import near_duplicates
+from shelfwise.llm.similar_texts import similar_texts
 from shelfwise.llm.token_counts import count_tokens
 from shelfwise.llm.token_files import read_token_files, write_token_files
 from shelfwise.sources.tables import read_table
@@ -70,8 +71,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MinHash fingerprints of every document and of an edited copy, and their likeness."""
-    return fingerprint_documents(read_table(spark, data_dir, "documents"))
+    """MinHash fingerprints of every document and of an edited copy, their likeness, and the document's group of similar texts."""
+    docs = read_table(spark, data_dir, "documents")
+    groups = similar_texts(docs).select("print", "group_id").distinct()
+    prints = fingerprint_documents(docs).withColumn("print", F.xxhash64(F.unhex("fingerprint")))
+    return prints.join(groups, "print").drop("print")
 
 
 def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

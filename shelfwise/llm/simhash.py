@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import linked_groups
+from shelfwise.llm.components import group_names, linked_groups
 from shelfwise.llm.store import stored
 
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -191,11 +191,8 @@ def near_duplicates(docs: DataFrame, words: int = 3, most: int = 2) -> DataFrame
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     prints = stored(docs.select("doc_id", "text").mapInArrow(prints_of, f"doc_id {kind}, print bigint"), "fingerprints")
-    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    groups = linked_groups(fingerprint_links(distinct.select("print"), most))
-    rooted = distinct.join(groups.withColumnRenamed("member", "print"), "print", "left").withColumn("root", F.coalesce("least", "print"))
-    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    component = rooted.join(first, "root").select("print", "component_id")
+    groups = linked_groups(fingerprint_links(prints.select("print").distinct(), most))
+    component = group_names(prints, groups)
     return prints.join(component, "print").select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 

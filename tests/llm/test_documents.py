@@ -17,6 +17,7 @@ from shelfwise.llm.personal_data import find_personal_data, listed
 from shelfwise.llm.repeated_runs import remove_repeated_runs
 from shelfwise.llm.sharding import assign_shards, fill_slots
 from shelfwise.llm.simhash import close_pairs, near_duplicates, one_of_each
+from shelfwise.llm.similar_texts import similar_texts
 
 SCHEMA = "doc_id bigint, text string, at string, fingerprint string"
 RNG = random.Random(5)
@@ -165,3 +166,34 @@ def test_shards_move_little(spark):
     assert (fewer != np.array(names)[slots]).mean() < 0.15
     placed = assign_shards(table(spark, ROWS).withColumn("slot", F.lit("old")), F.col("doc_id"), names, 10_007)
     assert placed.count() == len(ROWS) and placed.where("shard is null").count() == 0
+
+
+def word_runs(text: str | None) -> set:
+    w = [x for x in re.split(r"[\x20\x09-\x0D]+", (text or "").lower()) if x]
+    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)} or {tuple(w)}
+
+
+@pytest.mark.parametrize("block", [3, 512])
+def test_similar_texts_match_brute_force(spark, block):
+    rng, rows = random.Random(8), list(ROWS)
+    for base in range(3):  # copies with a few words changed, from nearly equal to too different
+        text = words(300).split()
+        for i in range(25):
+            copy = list(text)
+            for at in rng.sample(range(300), i // 2):
+                copy[at] = f"new{i}x{at}"
+            rows.append((1000 + 100 * base + i, " ".join(copy)))
+    rows += [(2000 + i, PASSAGE + " " + words(60)) for i in range(30)]  # one passage in many texts
+    sets = [word_runs(t) for _, t in rows]
+    group = list(range(len(rows)))
+    links = [(a, b) for a in range(len(rows)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    least = [min((i for (i, _), h in zip(rows, group, strict=True) if h == g and i is not None), default=None) for g in group]
+    got = similar_texts(table(spark, rows), block=block).select("doc_id", "group_id").collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(repr((i, g)) for (i, _), g in zip(rows, least, strict=True))
+
+
+def test_no_texts_have_no_groups(spark):
+    assert similar_texts(table(spark, [])).collect() == []
