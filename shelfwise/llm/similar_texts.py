@@ -9,6 +9,7 @@ different groups that still share a band are then compared pair by pair.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +29,28 @@ BAND_VALUES = 5
 ROUNDS = 2
 #: Texts of one band that are compared with as many others under one key.
 BLOCK = 512
-#: A sketch has the lowest bit of each value.  Texts of similarity 0.8 differ in 12 of 120, give or take 3.3.
-MOST_BITS = 28
+#: A sketch has the lowest four bits of each value.  Texts of similarity 0.8 differ in 22 of 120 values, give or take 4.3.
+MOST_DIFFERENT = 40
+SKETCH = [f"s{i}" for i in range(PERMUTATIONS // 15)]
 
 
 def signed(docs: DataFrame) -> DataFrame:
     """doc_id, a hash of the text's row, and the hash, sketch and bands of its signature."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "row", "print", "low", "high", "bands"]
+    names = ["doc_id", "row", "print", *SKETCH, "bands"]
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             values = signatures(part.column("text").to_pylist())
-            bits = (values & 1).reshape(len(values), 2, -1).astype(np.int64)
-            low, high = np.moveaxis((bits << np.arange(bits.shape[2])).sum(axis=2), 1, 0)
+            sketch = ((values & 15).reshape(len(values), -1, 15).astype(np.int64) << 4 * np.arange(15)).sum(axis=2)
             prints = np.array([xxhash.xxh64_intdigest(v.tobytes(), seed=42) for v in values], np.uint64).view(np.int64)
             cut = values.reshape(len(values), -1, BAND_VALUES)
             bands = np.array([xxhash.xxh64_intdigest(b.tobytes(), seed=i) for v in cut for i, b in enumerate(v)], np.uint64).view(np.int64)
             places = pa.array(np.arange(0, len(bands) + 1, PERMUTATIONS // BAND_VALUES, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), *map(pa.array, (prints, low, high)), pa.ListArray.from_arrays(places, pa.array(bands))], names)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), *map(pa.array, (prints, *sketch.T)), pa.ListArray.from_arrays(places, pa.array(bands))], names)
 
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(sign, f"doc_id {kind}, row bigint, print bigint, low bigint, high bigint, bands array<bigint>")
+    return rows.mapInArrow(sign, f"doc_id {kind}, row bigint, print bigint, {', '.join(f'{c} bigint' for c in SKETCH)}, bands array<bigint>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
@@ -70,17 +71,29 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
 
 
-def _bits(a: str, b: str) -> Column:
-    """Bits in which two sketches differ."""
-    return F.bit_count(F.col(f"{a}.low").bitwiseXOR(F.col(f"{b}.low"))) + F.bit_count(F.col(f"{a}.high").bitwiseXOR(F.col(f"{b}.high")))
+def _different(a: str, b: str) -> Column:
+    """Values in which two sketches differ."""
+
+    def count(name: str) -> Column:
+        x = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(x.bitwiseAND(F.lit(0x111111111111111)))  # one bit for each value
+
+    return reduce(lambda x, y: x + y, map(count, SKETCH))
 
 
 def _one_candidate(places: DataFrame, turn: int) -> DataFrame:
-    """Each text with the most alike of the texts that stand for its bands this turn, if that is of another group."""
-    text = F.struct("print", "group", "low", "high")
-    heads = places.groupBy("band").agg(F.min_by(text, F.xxhash64("print", F.lit(turn))).alias("h"))
-    met = places.alias("p").join(heads, "band").where(F.col("h.group") != F.col("p.group")).withColumn("bits", _bits("p", "h"))
-    best = met.where(F.col("bits") <= MOST_BITS).groupBy("p.print").agg(F.min(F.struct("bits", "h.print")).alias("m"))
+    """Each text with the most alike of the texts that stand for its bands this turn, if that is of another group.
+
+    At first it is the text that shares its bands with the most others, as the
+    origin of many copies does.  Later each band draws its own.
+    """
+    text = F.struct("print", "group", *SKETCH)
+    order = F.struct("known", "print") if turn == 0 else F.xxhash64("band", "print", F.lit(turn))
+    heads = places.groupBy("band").agg(F.max_by(text, order).alias("h"))
+    met = places.alias("p").join(heads, "band").where(F.col("h.group") != F.col("p.group")).withColumn("different", _different("p", "h"))
+    best = met.where(F.col("different") <= MOST_DIFFERENT).groupBy("p.print").agg(F.min(F.struct("different", "h.print")).alias("m"))
     return best.select(F.col("print").alias("a"), F.col("m.print").alias("b"))
 
 
@@ -91,12 +104,12 @@ def _all_candidates(places: DataFrame, block: int) -> DataFrame:
     """
     bands = places.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n"))
     rows = places.join(bands.where("g != h").select("band", "n"), "band").withColumn("block", F.pmod(F.xxhash64("print"), F.col("n")).cast("int"))
-    kept = ["band", "print", "group", "low", "high"]
+    kept = ["band", "print", "group", *SKETCH]
     left = rows.select(*kept, F.col("block").alias("i"), F.explode(F.sequence("block", F.col("n") - 1)).alias("j")).alias("l")
     right = rows.select(*kept, F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j")).alias("r")
     once = (F.col("l.i") < F.col("l.j")) | (F.col("l.print") < F.col("r.print"))
     same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("band", "i", "j")]
-    other = (F.col("l.group") != F.col("r.group")) & (_bits("l", "r") <= MOST_BITS)
+    other = (F.col("l.group") != F.col("r.group")) & (_different("l", "r") <= MOST_DIFFERENT)
     pairs = left.join(right, [*same, once, other])
     return pairs.select(F.greatest("l.print", "r.print").alias("a"), F.least("l.print", "r.print").alias("b")).distinct()
 
@@ -113,15 +126,16 @@ def similar_texts(docs: DataFrame, least: float = 0.8, block: int = BLOCK) -> Da
     group_id.
     """
     marks = stored(signed(docs), "signatures")
-    places = marks.dropDuplicates(["print"]).select("row", "print", "low", "high", F.explode("bands").alias("band"))
-    places = stored(places, "bands")
-    shared = places.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    places = stored(places.join(shared, "band"), "shared_bands")
-    rows = places.select("row", "print").distinct()
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(rows, "row").dropDuplicates(["print"]).select("print", "text")
+    each = stored(marks.dropDuplicates(["print"]).drop("doc_id"), "distinct")
+    bands = each.select("print", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = stored(bands.join(shared, "band"), "shared_bands")
+    known = shared.groupBy("print").agg(F.sum("n").alias("known"))
+    meeting = stored(each.drop("bands").join(known, "print"), "meeting")  # texts that share a band
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(meeting.select("row", "print"), "row").dropDuplicates(["print"]).select("print", "text")
     texts = stored(texts, "candidates")
 
-    places, links = places.drop("row"), None
+    places, links = stored(shared.drop("n").join(meeting.drop("row"), "print"), "places"), None
     grouped = places.withColumn("group", F.col("print"))
     for turn in range(ROUNDS + 1):
         pairs = _one_candidate(grouped, turn) if turn < ROUNDS else _all_candidates(grouped, block)
