@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_LETTERS = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
 #: Pieces of a plain text: a run of letters or of other signs, each with the blank before it, or white space.
 PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[^ \n{_LETTERS}]+|[ \n]+\Z|[ \n]+(?=[ \n])|\n")
 #: What makes a text other than plain: signs that may belong to the letters beside them, and other white space.

@@ -31,6 +31,14 @@ def test_pieces_give_the_ids_of_whole_texts(name):
             assert np.frombuffer(raw, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:40]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_latin_1_character_beside_letters_digits_and_signs(name):
+    texts = [t for c in map(chr, range(256)) for t in (f" n{c}", f"5{c}m", f"1{c}ed x", f"a {c}", f"({c}) {c}{c}b", f"\xe9{c}\xb5 .{c}.")]
+    plain = Tokenizer.from_file(tokenizer_path(name)).encode_batch(texts, add_special_tokens=False)
+    got = TextEncoder(tokenizer_path(name)).ids(pa.array(texts))
+    assert [t for t, raw, want in zip(texts, got, plain, strict=True) if np.frombuffer(raw, "<u4").tolist() != want.ids] == []
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_counts(spark, name):
     got = count_tokens(spark.createDataFrame(ROWS, SCHEMA), tokenizer_path(name), limit=5).collect()
