@@ -32,14 +32,19 @@ SHINGLE_WORDS = 5
 K1, B = 1.2, 0.75
 
 
-def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's parts: up to its last question mark and after it, or its first and second half."""
+def question_and_answer(text: str, start: np.ndarray, end: np.ndarray) -> tuple[slice, slice]:
+    """An item's parts among its words, which lie from ``start`` to ``end`` in its bytes.
+
+    They reach up to its last question mark and from there on, or are its first
+    and second half.  A word that holds the end of the question and the
+    beginning of the answer, as around a no-break space, belongs to both.
+    """
     found = re.fullmatch(r"(.*\?)\s*(\S.*)", text, re.DOTALL)
     if found:
-        return found[1], found[2]
-    words = text.split()
-    half = (len(words) + 1) // 2
-    return " ".join(words[:half]), " ".join(words[half:])
+        asked, answer = (len(text[:at].encode()) for at in (found.end(1), found.start(2)))
+        return slice(0, int(np.searchsorted(start, asked))), slice(int(np.searchsorted(end, answer, "right")), None)
+    half = (len(start) + 1) // 2
+    return slice(0, half), slice(half, None)
 
 
 class ItemIndex:
@@ -50,7 +55,8 @@ class ItemIndex:
         words = Words(pa.array([t for _, t in items], pa.string()))
         size = np.diff(words.first)
         self.ids, self.span = [i for i, _ in items], max(64, int(size.max()))
-        self.terms, term = np.unique(words.hashes(), return_inverse=True)
+        hashes = words.hashes()
+        self.terms, term = np.unique(hashes, return_inverse=True)
         counts = np.zeros((len(self.terms), len(items)), np.float32)
         np.add.at(counts, (term, np.repeat(np.arange(len(items)), size)), 1)
         having = (counts > 0).sum(axis=1)
@@ -59,7 +65,9 @@ class ItemIndex:
         self.share = (score / np.maximum(score.sum(axis=0), 1e-9)).astype(np.float32)  # of the item's own score
         self.blocks = np.maximum.reduceat(self.share, np.arange(0, len(items), BLOCK), axis=1)
         self.most = self.share.max(axis=1)
-        parts = [[Words(pa.array([p])).hashes() for p in question_and_answer(t)] for _, t in items]
+        parts = []
+        for (_, text), at, a, b in zip(items, words.offsets, words.first, words.first[1:], strict=False):
+            parts.append([hashes[a:b][p] for p in question_and_answer(text, words.start[a:b] - at, words.end[a:b] - at)])
         self.parts = [[(min(SHINGLE_WORDS, len(h)), np.unique(runs_of(h, min(SHINGLE_WORDS, len(h))))) for h in p if len(h)] for p in parts]
 
     def search(self, column: pa.Array) -> tuple[list[int], list, list[float], list[float], list[float]]:

@@ -102,6 +102,18 @@ def test_benchmark_items(spark):
     assert without_items(table(spark, rows), bench.limit(0)).count() == len(rows)
 
 
+def test_benchmark_items_with_other_white_space(spark):
+    joined = lambda n, *at: "".join(w + ("\u202f" if i in at else "\xa0" if -i in at else " ") for i, w in enumerate(words(n).split())).strip()
+    texts = [joined(20, 5), joined(20, -4, -13), joined(30, 3, -9, 21), joined(12, -6)]
+    texts += [f"{words(12)}?\xa0{words(8)}", f"{words(9)}\xa0?\u202f{words(1)}", f'{words(6)} "{words(5)}?" {words(7)}', f"{words(12)}??", f"é{words(9)}? {joined(9, -3)}"]
+    bench = spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
+    rows = [(i, f"{words(50)} {t} {words(20)}") for i, t in enumerate(texts)]
+    # The questions alone are no copies.
+    rows += [(100 + i, f"{words(50)} {texts[i].split('?')[0]}? {words(20)}") for i in (4, 8)]
+    assert {(r.doc_id, r.item_id) for r in find_items(table(spark, rows), bench).collect()} == {(i, i) for i in range(len(texts))}
+    assert {r.doc_id for r in without_items(table(spark, rows), bench).collect()} == {104, 108}
+
+
 def test_languages(spark):
     # Two made-up languages, and texts that hold both.
     one, two = (["".join(RNG.choices(s, k=RNG.randint(2, 6))) for _ in range(80)] for s in ("abcde", "vwxyz"))
