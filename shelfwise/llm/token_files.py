@@ -189,7 +189,7 @@ def read_token_files(keys: DataFrame, folder: str, shards: list[tuple]) -> DataF
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = files_of(folder)
-        now, shard, seen = -1, None, (None, 0)
+        now, shard, seen = -1, None, ("", 0)  # no key is a text
         for batch in batches:
             column = batch.column("doc_id")
             ids = column.to_pylist()
@@ -202,7 +202,7 @@ def read_token_files(keys: DataFrame, folder: str, shards: list[tuple]) -> DataF
                     now, shard = at[a], Shard(files, f"{root}/{names[at[a]]}")
                 rows = shard.find(column.slice(a, b - a).fill_null(0).to_numpy())
                 for i in range(a, b):
-                    seen = (ids[i], seen[1] + 1 if i + seen[1] and seen[0] == ids[i] else 0)
+                    seen = (ids[i], seen[1] + 1 if seen[0] == ids[i] else 0)
                     if ids[i] is None:
                         rows[i - a] = seen[1] if seen[1] < shard.no_key else -1
                     elif rows[i - a] >= 0:

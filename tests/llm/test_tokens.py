@@ -61,6 +61,20 @@ def test_files_give_back_every_document(spark):
     assert sorted(repr((r[0], r[1], r[2], r[3] and bytes(r[3]))) for r in got) == sorted(map(repr, want))
 
 
+@pytest.mark.parametrize("key", [3, None])
+def test_repeated_keys_in_different_batches(spark, key):
+    docs = spark.createDataFrame([(key, "a"), (key, "b c"), (key, "d e f")], "doc_id bigint, text string").coalesce(1)
+    files = write_token_files(docs, tokenizer_path("word_bpe_49k.json"), end_id=2)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 1)
+    try:
+        starts = [r.start for r in read_token_files(docs, *files).collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert len(set(starts)) == 3 and None not in starts
+
+
 def test_key_index_is_minimal_and_knows_absent_keys():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 20_000))
     index = KeyIndex.build(keys, np.arange(len(keys)))
