@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_languages
 from shelfwise.llm.components import linked_groups
 from shelfwise.llm.decontaminate import find_items, without_items
 from shelfwise.llm.languages import identify_languages, learn_languages
@@ -130,6 +131,13 @@ def test_languages(spark):
     assert identify_languages(docs, learn_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !!", None), (3, None, "one"), (4, "", None), (5, "日", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 5}
+
+
 def test_document_fingerprints(spark):
     got = {(r.doc_id, r.n_chars, r.edited_sha256): r for r in fingerprint_documents(table(spark, ROWS).repartition(6)).collect()}
     order = sorted(((i, t or "") for i, t in ROWS), key=lambda r: (r[0] is not None, r[0] or 0, r[1]))
