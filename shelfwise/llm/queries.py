@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.byte_pairs import decode_ids, encode_texts
 from shelfwise.llm.decontaminate import find_items
+from shelfwise.llm.divergence import audit_sources
 from shelfwise.llm.encoding import tokenizer_path
+from shelfwise.llm.importance import draw_similar
 from shelfwise.llm.languages import identify_languages, learn_languages
 from shelfwise.llm.minhash import fingerprint_documents
 from shelfwise.llm.packing import pack_documents
@@ -86,3 +89,21 @@ def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark items that documents hold."""
     return find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words are those of the benchmark."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return draw_similar(docs, target, percent=10, longest=1, buckets=10_000, least_words=20, seed=2024)
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and ten terms that mark each source."""
+    return audit_sources(read_table(spark, data_dir, "documents"), least_docs=10, top=10)
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids in a vocabulary for many languages, and of the bytes they decode to."""
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    rows = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,8 +1,8 @@
 """Words of many texts at once, as numpy arrays.
 
 The texts of an Arrow column lie end to end in one buffer.  Words are found in
-it as runs of bytes other than ASCII white space, and hashed without a Python
-object for each.
+it as runs of bytes other than ASCII white space, or other signs that the caller
+names, and hashed or told apart without a Python object for each.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: ASCII signs other than letters, and other than letters and digits.
+NOT_LETTERS = np.arange(256) < 128
+NOT_LETTERS[65:91] = NOT_LETTERS[97:123] = False
+NOT_ALPHANUMERIC = NOT_LETTERS.copy()
+NOT_ALPHANUMERIC[48:58] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _FACTOR = 0x9E3779B97F4A7C15
@@ -38,18 +43,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 class Words:
     """The words of each text of ``column`` (null: none), with ASCII letters in lower case.
 
+    ``apart`` tells for each of the 256 bytes whether it parts words.
     ``start`` and ``end`` are the words' places in ``data``, and the words of
     text i are numbers ``first[i]`` to ``first[i + 1] - 1``.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, apart: np.ndarray = _SPACE):
         column = pc.fill_null(column, "").cast(pa.large_string())
         _, places, data = column.buffers()
         offsets = np.frombuffer(places, np.int64)[column.offset : column.offset + len(column) + 1]
         raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
         self.data = _LOWER[raw]
-        word = np.concatenate([[False], ~_SPACE[raw], [False]])
+        word = np.concatenate([[False], ~apart[raw], [False]])
         edge = word[1:] != word[:-1]  # before byte i
         starts, ends = edge & word[1:], edge & word[:-1]
         inner = self.offsets[1:-1]
@@ -58,6 +64,21 @@ class Words:
         self.start, self.end = np.flatnonzero(starts), np.flatnonzero(ends)
         self.first = np.searchsorted(self.start, self.offsets)
 
+    def joined(self, gap: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all words, each followed by ``gap`` blanks, and where each word begins there."""
+        size = self.end - self.start
+        begin = np.cumsum(size + gap) - size - gap
+        out = np.full(int(size.sum()) + gap * len(size), 32, np.uint8)
+        within = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+        out[np.repeat(begin, size) + within] = self.data[np.repeat(self.start, size) + within]
+        return out, begin
+
+    def terms(self) -> pa.DictionaryArray:
+        """The words as an Arrow column with each distinct one held once."""
+        data, begin = self.joined(0)
+        places = np.append(begin, len(data)).astype(np.int64)
+        return pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(places), pa.py_buffer(data)).dictionary_encode()
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         out = np.empty(len(self.start), np.uint64)
