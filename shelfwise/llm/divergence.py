@@ -159,7 +159,7 @@ def audit_sources(docs: DataFrame, least_docs: int = 10, top: int = 10) -> DataF
     n_blocks = F.greatest(F.ceil(F.col("n_terms") / BLOCK_TERMS), F.lit(1)).cast("int")
     n_sides = F.ceil(F.col("n_sources") / BLOCK_SOURCES).cast("int")
     block, side = F.pmod(F.xxhash64("term"), n_blocks).cast("int"), F.pmod(F.xxhash64("source"), n_sides).cast("int")
-    widths = kept.where("first").join(sizes, "lang").groupBy("lang", block.alias("block")).agg(F.count(F.lit(1)).alias("width"))
+    widths = cells.where("first").groupBy("lang", block.alias("block")).agg(F.count(F.lit(1)).alias("width"))
     zero = F.when(F.col("n_terms") > 0, _share("0", "total", "greatest(n_terms, 1)")).otherwise(1)
     heads = groups.select("lang", "source", side.alias("side"), n_sides.alias("n_sides"), zero.alias("p"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"))
     heads = heads.join(widths, ["lang", "block"], "left").withColumns({"width": F.coalesce("width", F.lit(0)), "term": F.lit(None).cast("string")})
