@@ -30,18 +30,19 @@ def dedupe_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates()
 
 
-def review_ratings(reviews: DataFrame) -> DataFrame:
+def review_ratings(reviews: DataFrame, *more: str) -> DataFrame:
     """Rating rows ``(reviewerID, asin, rating, unixReviewTime)`` of the distinct
-    reviews whose ``overall`` lies in 1..5 (null and 0.0 ratings are dropped).
+    reviews whose ``overall`` lies in 1..5 (null and 0.0 ratings are dropped),
+    with the columns ``more``.
 
     Repeated deliveries count once, but distinct reviews that look alike in
     the kept columns (an edit on the same day, a re-ingested copy) all stay.
     """
     keyed = reviews.select(
-        F.col(USER), F.col(ITEM), F.col("overall").alias("rating"), F.col("unixReviewTime"),
+        F.col(USER), F.col(ITEM), F.col("overall").alias("rating"), F.col("unixReviewTime"), *more,
         row_digest(reviews).alias("_digest"),
     ).where(F.col("rating").between(1.0, 5.0))
-    return keyed.dropDuplicates(["_digest", USER, ITEM, "rating", "unixReviewTime"]).drop("_digest")
+    return keyed.dropDuplicates(["_digest", USER, ITEM, "rating", "unixReviewTime", *more]).drop("_digest")
 
 
 def pair_ratings(ratings: DataFrame, user: str = USER, item: str = ITEM, rating: str = "rating") -> DataFrame:

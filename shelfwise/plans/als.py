@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import als as A
 from shelfwise.operators import ranking as K
+from shelfwise.operators import ratings as R
 from shelfwise.operators.baselines import warm_test_pairs
 from shelfwise.operators.encode import frequency_index
+from shelfwise.operators.foldin import best_books, reader_vectors
 from shelfwise.operators.reclists import exclude_seen
-from shelfwise.operators.split import kfold_assign, train_pairs
+from shelfwise.operators.split import kfold_assign, test_pairs, train_pairs
 from shelfwise.plans import inputs
 from shelfwise.plans.ingest import export_ratings, ingest_lines, rating_csv
 from shelfwise.sources.review_lines import read_line_files
@@ -25,6 +29,8 @@ USER, ITEM = "reviewerID", "asin"
 GRID_RANKS = (1, 20, 40)
 GRID_MAX_ITERS = (1, 5, 10)
 GRID_REG_PARAMS = (0.05, 0.5, 0.8, 0.9)
+#: The years that the backtest looks back on.
+BACKTEST_YEARS = range(2014, 2019)
 #: Ranks of the rank sweep, each run with 10 iterations and regularisation 0.5.
 SWEEP_RANKS = (1, 5, 10, 20, 40, 100)
 
@@ -187,6 +193,49 @@ def als_quick_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recs.crossJoin(F.broadcast(err)).select(USER, "rmse", "recommendations")
 
 
+def recommend_to_new_readers(spark: SparkSession, data_dir: str, params: A.AlsParams = A.AlsParams(25, 5, 0.09), k: int = 20) -> DataFrame:
+    """``k`` books for every reader without train pairs, from their ratings of books that the model knows."""
+    prep = prepare(spark, data_dir)
+    model = A.fit(prep.train, params)
+    root = new_run_dir(spark, "recommend_to_new_readers")
+    books = A.factors(model, prep.dictionary).where("kind = 'item'").select(F.col("id").alias(ITEM), F.col("features").alias("vector"))
+    books = write_parquet(books, f"{root}/books")
+    pairs = test_pairs(prep.split).join(prep.train.select(USER).distinct(), USER, "left_anti").select(USER, ITEM, "rating")
+    readers = write_parquet(reader_vectors(pairs, books, params.reg_param), f"{root}/readers")
+    lists = best_books(readers, books, pairs, k)
+    empty = F.array().cast("array<struct<productID:string,rating:float>>")
+    return readers.select(USER, "n_pairs").join(lists, USER, "left").withColumn("recommendations", F.coalesce("recommendations", empty))
+
+
+def als_yearly_backtest(spark: SparkSession, data_dir: str, years: Iterable[int] = BACKTEST_YEARS, params: A.AlsParams = A.AlsParams()) -> DataFrame:
+    """The factor model as it would have run live: for each year, fitted on the
+    reviews that had been written and had arrived when it began, and tested on
+    those written in it.
+
+    baseline_rmse is the error of predicting the reader's mean train rating for
+    the same pairs.  Both errors are null if no test pair can be scored.
+    """
+    root = new_run_dir(spark, "als_yearly_backtest")
+    ratings = write_parquet(R.review_ratings(inputs.reviews(spark, data_dir), "ingested_at"), f"{root}/ratings")
+    dictionary = frequency_index(ratings).select("kind", "id", "idx")
+    out = []
+    for year in years:
+        begin, end = (int(datetime(y, 1, 1, tzinfo=timezone.utc).timestamp()) for y in (year, year + 1))
+        known = (F.col("unixReviewTime") < begin) & (F.unix_micros("ingested_at") < begin * 1_000_000)
+        train = write_parquet(A.encode_pairs(R.pair_ratings(ratings.where(known)), dictionary), f"{root}/year={year}/train")
+        during = R.pair_ratings(ratings.where(F.col("unixReviewTime").between(begin, end - 1)))
+        test = write_parquet(during.join(train, [USER, ITEM], "left_anti"), f"{root}/year={year}/test")
+        means = train.groupBy(USER).agg(F.avg("rating").alias("mean"))
+        warm = test.join(means, USER).join(train.select(ITEM).distinct(), ITEM, "left_semi")
+        warm = write_parquet(A.encode_pairs(warm, dictionary), f"{root}/year={year}/warm")
+        n_scored, rmse = warm.count(), None
+        if n_scored:
+            rmse = A.rmse(A.score_pairs(A.fit(train, params), warm)).first()["rmse"]
+        error = F.col("rating") - F.col("mean")
+        out.append((year, train.count(), test.count(), n_scored, rmse, warm.agg(F.sqrt(F.avg(error * error))).first()[0]))
+    return spark.createDataFrame(out, "year int, n_train_pairs bigint, n_test_pairs bigint, n_scored bigint, rmse double, baseline_rmse double")
+
+
 def als_save_and_load(spark: SparkSession, data_dir: str, params: A.AlsParams = A.AlsParams()) -> DataFrame:
     """Save a fitted model, reload it in a fresh step, and score the warm test
     pairs with both; the two predictions must agree on every row."""

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from shelfwise.operators import predictions as P
 from shelfwise.operators import ranking as K
 from shelfwise.operators import reclists as L
+from shelfwise.operators.publishing import fill_lists, publish
+from shelfwise.operators.reach import reach_report
 from shelfwise.operators.split import train_pairs
 from shelfwise.plans import inputs
 from shelfwise.plans.inputs import SPLIT_CTES
 from shelfwise.sources.csv_files import read_csv, write_csv
 from shelfwise.sources.tables import read_table
-from shelfwise.sources.workspace import new_run_dir
+from shelfwise.sources.workspace import new_run_dir, write_parquet
 
 USER = "reviewerID"
 
@@ -266,3 +268,42 @@ eval_set AS (
   FROM gt JOIN tr USING (reviewerID)),
 {PER_USER_METRICS_CTE}
 {SUMMARY_SELECT}"""
+
+
+def recommendation_reach_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalogue the current lists reach, how far they repeat best-sellers, and how alike they are."""
+    ratings, split = inputs.rated(spark, data_dir)
+    return reach_report(latest_recommendation_lists(spark, data_dir), ratings, K.popularity_top(split, 50))
+
+
+RECOMMENDATION_REACH_REPORT_SQL = f"""WITH {SPLIT_CTES}, {_POPULAR_CTE}, {_LATEST_CTE},
+entries AS (SELECT DISTINCT reviewerID, r.productID AS asin FROM (SELECT reviewerID, unnest(recommendations) AS r FROM latest) WHERE r.productID IS NOT NULL),
+catalogue AS (SELECT DISTINCT asin FROM review_ratings),
+readers AS (SELECT DISTINCT reviewerID FROM entries)
+SELECT (SELECT count(*) FROM readers) AS n_readers, (SELECT count(*) FROM entries) AS n_entries,
+  (SELECT count(DISTINCT asin) FROM entries) AS n_books,
+  (SELECT avg((asin IN (SELECT asin FROM entries))::INTEGER) FROM catalogue) AS coverage,
+  (SELECT avg((asin IN (SELECT asin FROM popular))::INTEGER) FROM entries) AS popular_share,
+  (SELECT count(b.asin) / nullif(count(DISTINCT (x.reviewerID, y.reviewerID)), 0) FROM readers x JOIN readers y ON x.reviewerID < y.reviewerID
+   LEFT JOIN (SELECT a.reviewerID AS x, b.reviewerID AS y, a.asin FROM entries a JOIN entries b USING (asin)) b
+   ON b.x = x.reviewerID AND b.y = y.reviewerID) AS mean_overlap"""
+
+
+def publish_reader_lists(spark: SparkSession, data_dir: str, name: str = "reader_lists") -> DataFrame:
+    """Ten unrated books for every reader, from their current list and then the most popular ones,
+    published as the catalog's view ``name``."""
+    readers = read_table(spark, data_dir, "rec_lists").select(USER).distinct()
+    lists = readers.join(latest_recommendation_lists(spark, data_dir), USER, "left")
+    pairs = write_parquet(inputs.pair_ratings(spark, data_dir).select(USER, "asin"), f"{new_run_dir(spark, 'pairs')}/rated")
+    return publish(fill_lists(lists, pairs, 10), name)
+
+
+PUBLISH_READER_LISTS_SQL = f"""WITH {SPLIT_CTES}, {_LATEST_CTE},
+books AS (SELECT asin AS productID, row_number() OVER (ORDER BY count(*) DESC, asin) AS n FROM pair_ratings GROUP BY asin),
+readers AS (SELECT reviewerID FROM rec_lists UNION SELECT reviewerID FROM pair_ratings),
+listed AS (SELECT reviewerID, r.productID AS productID, place FROM
+           (SELECT reviewerID, unnest(recommendations) AS r, unnest(range(len(recommendations))) AS place FROM latest) WHERE r.productID IS NOT NULL),
+offered AS (SELECT *, 'model' AS source FROM listed UNION ALL SELECT reviewerID, productID, 1000 + n, 'popular' FROM readers, books),
+shown AS (SELECT * FROM offered QUALIFY row_number() OVER (PARTITION BY reviewerID, productID ORDER BY place) = 1)
+SELECT reviewerID, row_number() OVER (PARTITION BY reviewerID ORDER BY place)::INTEGER AS position, productID, source
+FROM shown ANTI JOIN (SELECT reviewerID, asin AS productID FROM pair_ratings) USING (reviewerID, productID) QUALIFY position <= 10"""

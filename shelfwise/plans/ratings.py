@@ -9,6 +9,7 @@ from shelfwise.operators import baselines as B
 from shelfwise.operators import encode as E
 from shelfwise.operators import ratings as R
 from shelfwise.operators import split as S
+from shelfwise.operators.cores import rating_core
 from shelfwise.plans import inputs
 from shelfwise.plans.inputs import REVIEW_RATINGS_CTE, SPLIT_CTES
 from shelfwise.sources.workspace import new_run_dir, write_parquet
@@ -40,6 +41,11 @@ def user_item_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 USER_ITEM_RATINGS_SQL = f"WITH {SPLIT_CTES} SELECT * FROM pair_ratings"
 
 
+def five_core_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that are left when every reader and every book has five or more among them."""
+    return rating_core(inputs.pair_ratings(spark, data_dir).select("reviewerID", "asin", "rating"), 5)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 split of reader-book pairs by the MD5 bucket of the pair."""
     return inputs.split(spark, data_dir)
