@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.sources.workspace import write_parquet
+from shelfwise.sources.batch_tables import KeyedTable
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -23,16 +23,15 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def merge_latest(current: DataFrame | None, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The table after merging ``batch`` into ``current`` (``None`` = empty)."""
-    both = batch if current is None else current.unionByName(batch)
-    return latest_per_key(both, keys, order)
+def merge_latest(current: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The table after merging ``batch`` into ``current``."""
+    return latest_per_key(current.unionByName(batch), keys, order)
 
 
 def upsert_in_batches(batches: list[DataFrame], root: str, keys: list[str], order: list[str]) -> DataFrame:
-    """Merge each batch in turn into a table under ``root``; every merge writes
-    a new version folder and the last version is returned."""
-    current = None
+    """Merge each batch in turn into a table under ``root``; a batch rewrites
+    only the buckets of keys that it falls into.  Returns the table."""
+    table = KeyedTable(batches[0].sparkSession, root, keys, batches[0].schema)
     for i, batch in enumerate(batches):
-        current = write_parquet(merge_latest(current, batch, keys, order), f"{root}/version={i:05d}")
-    return current
+        table.update(i, batch, lambda old, new: merge_latest(old, new, keys, order))
+    return table.read()

@@ -11,78 +11,83 @@ Each micro-batch is handled in ``foreachBatch``:
 3. the remaining lines are parsed exactly as the batch ingest does; valid
    rows go to ``reviews/batch_id=N``, the others to ``quarantine/batch_id=N``
    and their digests to ``seen/batch_id=N``;
-4. optionally the valid rows are merged into ``latest/batch_id=N``, the
-   current review per (reader, book): greatest review time, then offset.
-
-Every output of batch N is written once, into a fresh
-``batch_id=N/attempt=<id>`` folder.  When a batch is replayed after a stop
-(the checkpoint folder records which batches committed), outputs that
-already have a complete attempt are left as they are; an attempt cut off
-before its commit may leave files, but readers take one complete attempt of
-each batch and nothing else.  The seen table is read only for earlier batches.  So a stop and restart neither loses
-nor doubles rows, and nothing already written is deleted.  Late lines are
-never dropped: nothing here uses a watermark.
+4. optionally the valid rows are merged into ``latest``, the current review per
+   (reader, book): greatest review time, then offset;
+5. optionally what that changed is added to ``scores``, a row for each book.
+   Stars are summed as decimals, so taking a replaced rating back leaves no
+   rounding behind, however the lines are cut into batches.
+
+Every output of batch N is written once (see ``sources.batch_tables``).  When a
+batch is replayed after a stop (the checkpoint folder records which batches
+committed), outputs that already have a finished attempt are left as they are,
+and earlier batches are all that it reads.  So a stop and restart neither loses
+nor doubles rows.  Late lines are never dropped: nothing here uses a watermark.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators.latest import merge_latest
 from shelfwise.sources import review_lines as RL
+from shelfwise.sources.batch_tables import KeyedTable, read_batches, write_batch
 
 LATEST_KEYS = ["reviewerID", "asin"]
 LATEST_ORDER = ["unixReviewTime", "offset"]
+#: Sums of stars; every double from 1 to 5 has its shortest digits in it.
+STARS = "decimal(38, 17)"
 LATEST_COLUMNS = ["reviewerID", "asin", "overall", "unixReviewTime", "offset"]
 
 
-def _complete(spark: SparkSession, table_dir: str, batch_id: int | str = "*") -> dict[int, str]:
-    """The folder of one finished attempt for each batch that has any."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch_id={batch_id}/attempt=*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    attempts = sorted((f.getPath().getParent() for f in found), key=lambda p: p.toString(), reverse=True)
-    return {int(p.getParent().getName().removeprefix("batch_id=")): p.toString() for p in attempts}
+def latest_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The current review of each reader and book."""
+    return KeyedTable(spark, f"{out_dir}/latest", LATEST_KEYS, "reviewerID string, asin string, overall double, unixReviewTime bigint, offset bigint")
+
+
+def score_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The current reviews of each book: how many, the sum of their stars, and the time of the last."""
+    return KeyedTable(spark, f"{out_dir}/scores", ["asin"], f"asin string, n_readers bigint, total {STARS}, last_review bigint")
 
 
-def _read(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The finished batches of a table, or those before one; None if there are none."""
-    paths = [p for b, p in _complete(spark, table_dir).items() if before is None or b < before]
-    return spark.read.option("basePath", table_dir).parquet(*paths) if paths else None
+def _score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What new current reviews change for each book; a replaced review's stars are taken back."""
+    old = before.select(*LATEST_KEYS, F.col("overall").alias("was"), F.col("offset").alias("replaced"))
+    changed = after.join(old, LATEST_KEYS, "left").where("replaced is null or replaced != offset")
+    stars = F.col("overall").cast(STARS) - F.coalesce(F.col("was").cast(STARS), F.lit(0))
+    return changed.groupBy("asin").agg(
+        F.count_if(F.col("replaced").isNull()).alias("n_readers"), F.sum(stars).cast(STARS).alias("total"), F.max("unixReviewTime").alias("last_review"))
 
 
-def _write_once(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one batch's rows into a new attempt folder, unless a complete one exists."""
-    if not _complete(df.sparkSession, table_dir, batch_id):
-        df.write.mode("errorifexists").parquet(f"{table_dir}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+def _add_scores(current: DataFrame, changes: DataFrame) -> DataFrame:
+    sums = [F.sum("n_readers").alias("n_readers"), F.sum("total").cast(STARS).alias("total"), F.max("last_review").alias("last_review")]
+    return current.unionByName(changes).groupBy("asin").agg(*sums)
 
 
-def process_batch(batch: DataFrame, batch_id: int, out_dir: str, keep_latest: bool) -> None:
+def process_batch(batch: DataFrame, batch_id: int, out_dir: str, keep_latest: bool, keep_scores: bool = False) -> None:
     """Handle one micro-batch (see the module notes); safe to run again for the same id."""
     spark = batch.sparkSession
     distinct = RL.distinct_lines(batch)
-    seen = _read(spark, f"{out_dir}/seen", batch_id)
+    seen = read_batches(spark, f"{out_dir}/seen", batch_id)
     fresh = distinct if seen is None else distinct.join(seen.select("digest"), "digest", "left_anti")
     classified = RL.classify(fresh.drop("digest")).persist()
-    _write_once(RL.valid_reviews(classified), f"{out_dir}/reviews", batch_id)
-    _write_once(RL.rejected_lines(classified), f"{out_dir}/quarantine", batch_id)
-    _write_once(classified.select(RL.text_digest("text").alias("digest"), "offset"), f"{out_dir}/seen", batch_id)
-    if keep_latest:
-        previous = _read(spark, f"{out_dir}/latest", batch_id)
-        if previous is not None:
-            last = previous.agg(F.max("batch_id")).first()[0]
-            previous = previous.where(F.col("batch_id") == last).select(*LATEST_COLUMNS) if last is not None else None
-        rows = spark.read.parquet(_complete(spark, f"{out_dir}/reviews", batch_id)[batch_id]).select(*LATEST_COLUMNS)
-        _write_once(merge_latest(previous, rows, LATEST_KEYS, LATEST_ORDER), f"{out_dir}/latest", batch_id)
+    reviews = write_batch(RL.valid_reviews(classified), f"{out_dir}/reviews", batch_id)
+    write_batch(RL.rejected_lines(classified), f"{out_dir}/quarantine", batch_id)
+    write_batch(classified.select(RL.text_digest("text").alias("digest"), "offset"), f"{out_dir}/seen", batch_id)
     classified.unpersist()
+    if keep_latest or keep_scores:
+        latest = latest_table(spark, out_dir)
+        latest.update(batch_id, spark.read.parquet(reviews).select(*LATEST_COLUMNS), lambda old, new: merge_latest(old, new, LATEST_KEYS, LATEST_ORDER))
+    if keep_scores:
+        before, after = latest.folders(batch_id), latest.folders(batch_id + 1)
+        hit = [b for b, folder in after.items() if before.get(b) != folder]
+        changes = _score_changes(latest.read([before[b] for b in hit if b in before]), latest.read([after[b] for b in hit]))
+        score_table(spark, out_dir).update(batch_id, changes, _add_scores)
 
 
 def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-          max_files_per_trigger: int = 1, keep_latest: bool = False) -> StreamingQuery:
+          max_files_per_trigger: int = 1, keep_latest: bool = False, keep_scores: bool = False) -> StreamingQuery:
     """Start ingesting the lines in ``landing_dir``; returns the running query.
 
     Uses ``availableNow`` so the query processes what has landed and stops;
@@ -95,7 +100,7 @@ def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: s
         .parquet(landing_dir)
     )
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir, keep_latest))
+        stream.writeStream.foreachBatch(lambda df, bid: process_batch(df, bid, out_dir, keep_latest, keep_scores))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -104,15 +109,19 @@ def start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: s
 
 def ingested_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """All review rows ingested so far."""
-    return _read(spark, f"{out_dir}/reviews").drop("batch_id").select(*RL.REVIEW_COLUMNS)
+    return read_batches(spark, f"{out_dir}/reviews").drop("batch_id").select(*RL.REVIEW_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _read(spark, f"{out_dir}/quarantine").drop("batch_id").select(*RL.QUARANTINE_COLUMNS)
+    return read_batches(spark, f"{out_dir}/quarantine").drop("batch_id").select(*RL.QUARANTINE_COLUMNS)
 
 
 def latest_reviews(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current review per reader and book after the last processed batch."""
-    table = _read(spark, f"{out_dir}/latest")
-    last = table.agg(F.max("batch_id")).first()[0]
-    return table.where(F.col("batch_id") == last).select(*LATEST_COLUMNS)
+    return latest_table(spark, out_dir).read()
+
+
+def book_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Readers, mean stars and last review time of every book after the last processed batch."""
+    mean = F.col("total").cast("double") / F.col("n_readers")
+    return score_table(spark, out_dir).read().select("asin", "n_readers", mean.alias("mean_rating"), "last_review")
