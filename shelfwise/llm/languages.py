@@ -33,10 +33,12 @@ _LETTER[97:123] = _LETTER[128:] = True
 
 
 def trigrams(words: Words) -> np.ndarray:
-    """The bucket of the three bytes around each byte of the texts; signs other than letters count as blanks."""
+    """The bucket of the three bytes around each byte of the texts; signs other than letters, and what lies beyond a text, count as blanks."""
     data = np.where(_LETTER[words.data], words.data, 32).astype(np.uint32)
-    data = np.concatenate([[32], data, [32]]).astype(np.uint32)
-    code = (data[:-2] << np.uint32(16) | data[1:-1] << np.uint32(8) | data[2:]) * np.uint32(2654435769)
+    before, after = np.roll(data, 1), np.roll(data, -1)
+    full = np.flatnonzero(np.diff(words.offsets))
+    before[words.offsets[full]] = after[words.offsets[full + 1] - 1] = 32
+    code = (before << np.uint32(16) | data << np.uint32(8) | after) * np.uint32(2654435769)
     return (code >> np.uint32(16)).astype(np.int64)
 
 
@@ -59,6 +61,9 @@ class LanguageModel:
         text = np.repeat(np.arange(len(full)), counts)
         begin = words.first[full][text] + SEGMENT * (np.arange(len(text)) - (np.cumsum(counts) - counts)[text])
         each = self.log_p[trigrams(words)]
+        # A text's last segment runs on to the next text's first word; the blanks between them say nothing.
+        first_word = np.append(words.start, len(each))[words.first[:-1]]
+        each[np.arange(len(each)) < np.repeat(first_word, np.diff(words.offsets))] = 0
         fit = np.add.reduceat(each, words.start[begin], axis=0).astype(np.float64)
         out[full] = self._mixtures(fit, np.cumsum(counts) - counts, counts)
         return out

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -128,6 +129,10 @@ def test_languages(spark):
     got = {r.doc_id: r for r in identify_languages(spark.createDataFrame(odd, docs.schema), model).collect()}
     assert abs(got[1].lang_shares["one"] - 0.75) < 0.03 and got[1].lang_pred == "one"
     assert [got[i].lang_pred for i in (2, 3, 4)] == ["und"] * 3 and got[5].lang_pred != "und"
+    # A text has the same shares alone and between others.
+    short = [(i, RNG.choice(["", " ", "\n"]) + text((RNG.choice([one, two]), RNG.randint(0, 3))) + RNG.choice(["", " ", "."]), None) for i in range(60)]
+    together = pa.array([t for _, t, _ in short])
+    assert np.array_equal(model.shares(together), np.concatenate([model.shares(together[i : i + 1]) for i in range(60)]))
     assert identify_languages(docs, learn_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
 
 
