@@ -22,12 +22,12 @@ from shelfwise.sources.tables import read_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents written in a language; those without a letter go."""
+    """The documents written in a language, with the one found as their ``lang``; those without a letter, or a text, go."""
     model = learn_languages(docs)
     if not model.names:  # no document is labelled, so none can be told from the others
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_languages(docs, model)
-    return found.where(F.col("lang_pred") != NO_LANGUAGE).select(docs.columns)
+    return found.where(F.col("lang_pred") != NO_LANGUAGE).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
