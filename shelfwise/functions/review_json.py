@@ -1,14 +1,14 @@
 """Parsing and validating raw JSON review lines without leaving the JVM.
 
-A raw line is parsed into Spark's VARIANT type, which keeps the JSON type of
-every value, so a quoted ``"4.0"`` (a string) is told apart from ``4.0`` (a
-number) and an integer time from a fractional one.
-
-``try_parse_json`` reads the first JSON value of its input and ignores what
-follows it.  "Exactly one JSON value" is therefore checked by parsing the
-trimmed text ``t`` twice, as ``[t]`` and as ``[t,0]``: both parse to arrays of
-one and two elements only when ``t`` is a single complete value.  Any text
-after the value either breaks one of the two parses or changes an array size.
+The fields that a review needs are read as Spark's VARIANT type, which keeps
+their JSON type, so a quoted ``"4.0"`` (a string) is told apart from ``4.0`` (a
+number).  Other fields are skipped, repeated ones too.
+
+``from_json`` reads the first JSON value of its input and ignores what follows
+it.  "Exactly one JSON object" is therefore checked by parsing the trimmed text
+``t`` twice, as ``{"line":t,"end":0}`` and as ``[t]``: the first has its end and
+the second one element only when ``t`` is a single complete object.  Any text
+after it breaks one of the two.
 """
 
 from __future__ import annotations
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 #: Reasons a raw line cannot become a review row, in the order they are tested.
 REJECT_REASONS = ("empty", "not_json", "missing_key", "bad_rating", "bad_time")
 
-#: Variant type names of JSON integers (no fraction, no exponent).
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-#: Variant type names of JSON numbers besides integers and decimals.
-_FLOAT_TYPES = ("DOUBLE", "FLOAT")
+#: Variant type names of JSON numbers besides decimals.
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_FIELDS = ("reviewerID", "asin", "overall", "unixReviewTime", "verified", "reviewTime", "reviewerName", "reviewText", "summary", "vote")
+_LINE = f"line struct<{', '.join(f'{name}: variant' for name in _FIELDS)}, style: struct<`Format:`: variant>>, end int"
+#: What ``from_json`` would accept beyond JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def trim_space(col: str | Column) -> Column:
@@ -41,30 +43,22 @@ def _is_string(v: Column) -> Column:
 
 def _is_number(v: Column) -> Column:
     k = _kind(v)
-    return F.coalesce(k.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | k.startswith("DECIMAL("), F.lit(False))
-
-
-def _is_integer(v: Column) -> Column:
-    k = _kind(v)
-    return F.coalesce(k.isin(*_INTEGER_TYPES) | k.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit(False))
+    return F.coalesce(k.isin(*_NUMBER_TYPES) | k.startswith("DECIMAL("), F.lit(False))
 
 
 def parse_review_line(trimmed: Column) -> Column:
     """Struct with the parsed review fields and ``reason`` (null when valid).
 
-    ``trimmed`` is the line with surrounding white space removed.
+    ``trimmed`` is the line with surrounding white space removed.  A time must
+    be written as an integer: 100.0 and 1e2 are not.
     """
-    as_one = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]"))), "$", "array<variant>")
-    as_two = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit(",0]"))), "$", "array<variant>")
-    doc = F.try_element_at(as_two, F.lit(1))
-    fields = F.try_variant_get(doc, "$", "map<string,variant>")
-    single_object = (
-        as_one.isNotNull() & as_two.isNotNull()
-        & (F.size(as_one) == 1) & (F.size(as_two) == 2) & fields.isNotNull()
-    )
+    whole = F.from_json(F.concat(F.lit('{"line":'), trimmed, F.lit(',"end":0}')), _LINE, _STRICT)
+    # Read as text, a number keeps its notation.
+    listed = F.from_json(F.concat(F.lit("["), trimmed, F.lit("]")), "array<struct<unixReviewTime: string>>", _STRICT)
+    single_object = F.coalesce((whole["end"] == 0) & whole["line"].isNotNull() & (F.size(listed) == 1), F.lit(False))
 
     def field(name: str) -> Column:
-        return F.try_element_at(fields, F.lit(name))
+        return whole["line"][name]
 
     def text(name: str) -> Column:
         return F.try_variant_get(field(name), "$", "string")
@@ -74,7 +68,8 @@ def parse_review_line(trimmed: Column) -> Column:
     key_ok = _is_string(reviewer) & _is_string(asin) & (F.length(text("reviewerID")) > 0) & (F.length(text("asin")) > 0)
     rating_ok = _is_number(overall) & overall_value.between(1.0, 5.0)
     time_value = F.try_variant_get(utime, "$", "bigint")
-    time_ok = _is_integer(utime) & time_value.isNotNull()
+    as_written = F.try_element_at(listed, F.lit(1))["unixReviewTime"]
+    time_ok = _is_number(utime) & F.coalesce(as_written.rlike("^-?[0-9]+$"), F.lit(False)) & time_value.isNotNull()
 
     reason = (
         F.when(trimmed == "", F.lit("empty"))
@@ -84,7 +79,7 @@ def parse_review_line(trimmed: Column) -> Column:
         .when(~time_ok, F.lit("bad_time"))
     )
     verified = field("verified")
-    style_format = F.try_variant_get(doc, "$.style['Format:']", "string")
+    style_format = F.try_variant_get(whole["line"]["style"]["Format:"], "$", "string")
     return F.struct(
         reason.alias("reason"),
         text("reviewerID").alias("reviewerID"),

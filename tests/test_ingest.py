@@ -20,19 +20,12 @@ def _reject_constant(name):
     raise ValueError(name)
 
 
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def brute_parse(text):
     """(reason, fields) of one trimmed line by the written rules."""
     if text == "":
         return "empty", None
     try:
-        doc = json.loads(text, parse_constant=_reject_constant, object_pairs_hook=_no_duplicates)
+        doc = json.loads(text, parse_constant=_reject_constant)
     except ValueError:
         return "not_json", None
     if not isinstance(doc, dict):
@@ -44,7 +37,7 @@ def brute_parse(text):
     if isinstance(o, bool) or not isinstance(o, (int, float)) or not 1 <= o <= 5:
         return "bad_rating", None
     t = doc.get("unixReviewTime")
-    if isinstance(t, bool) or not isinstance(t, int):
+    if isinstance(t, bool) or not isinstance(t, int) or not -(2**63) <= t < 2**63:
         return "bad_time", None
     style = doc.get("style")
     fmt = style.get("Format:") if isinstance(style, dict) else None
@@ -111,6 +104,19 @@ MADE_UP = [
     (19, "f2", '{"overall": 2, "reviewerID": "A12", "asin": "B3", "unixReviewTime": 9, "reviewText": "café 😀"}'),
     (20, "f2", '{"overall": 1, "reviewerID": 12, "asin": "B3", "unixReviewTime": 9}'),
     (21, "f2", '{"overall": true, "reviewerID": "A13", "asin": "B3", "unixReviewTime": 9}'),
+    (22, "f2", '{"helpful": 1, "overall": 2, "reviewerID": "A14", "asin": "B3", "helpful": {"x": 1, "x": 2}, "unixReviewTime": 9}'),
+    (23, "f2", '{"overall": 2, "reviewerID": "A15", "asin": "B3", "unixReviewTime": 100.0}'),
+    (24, "f2", '{"overall": 2, "reviewerID": "A16", "asin": "B3", "unixReviewTime": 1e2}'),
+    (25, "f2", '{"overall": 2, "reviewerID": "A17", "asin": "B3", "unixReviewTime": "100"}'),
+    (26, "f2", '{"overall": 2, "reviewerID": "A18", "asin": "B3", "unixReviewTime": 9, "style": "Paperback", "summary": "s"}'),
+    (27, "f2", '{"overall": 2, "reviewerID": "A19", "asin": "B3", "unixReviewTime": 9, "style": {"Size:": 1, "Format:": " Kindle ", "Size:": 2}}'),
+    (28, "f2", "{'overall': 2, 'reviewerID': 'A20', 'asin': 'B3', 'unixReviewTime': 9}"),
+    (29, "f2", '{"overall": 2, "reviewerID": "A21", "asin": "B3", "unixReviewTime": 9, "other": NaN}'),
+    (30, "f2", '{"overall": 2, "reviewerID": "A22", "asin": "B3", "unixReviewTime": 9}, "end": 0} x'),
+    (31, "f2", '{"overall": 2, "reviewerID": "A23", "asin": "B3", "unixReviewTime": 9, "overall": 3, "reviewText": null}'),
+    (32, "f2", '{"overall": 2, "reviewerID": "A24", "asin": "B3", "unixReviewTime": 12345678901234567890123}'),
+    (33, "f2", "7"),
+    (34, "f2", '{"overall": 2, "reviewerID": "A25", "asin": "B3", "unixReviewTime": -9, "vote": null, "verified": null}'),
 ]
 
 
