@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,14 +24,14 @@ _PLUS = _RNG.integers(0, 1 << 32, PERMUTATIONS, np.uint32)
 
 
 def signatures(texts: list[str]) -> np.ndarray:
-    """A row of ``PERMUTATIONS`` 16-bit values for each text, equal where the texts' shingles have the same minimum.
+    """A row of ``PERMUTATIONS`` bytes for each text, equal where the texts' shingles have the same minimum.
 
-    Texts of fewer words than a shingle have one of all their words; a text
-    without words has zeros.
+    Other minima have equal bytes once in 256 times.  Texts of fewer words than a
+    shingle have one of all their words; a text without words has zeros.
     """
     words = Words(pa.array(texts, pa.large_string()))
     hashes, starts = shingles(words.hashes(), words.first, SHINGLE_WORDS)
-    out = np.zeros((len(texts), PERMUTATIONS), np.uint16)
+    out = np.zeros((len(texts), PERMUTATIONS), np.uint8)
     full = np.flatnonzero(np.diff(starts))
     if len(full):
         x = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -38,13 +39,13 @@ def signatures(texts: list[str]) -> np.ndarray:
         for k in range(PERMUTATIONS):
             np.multiply(x, _TIMES[k], out=y)
             np.add(y, _PLUS[k], out=y)
-            out[full, k] = np.minimum.reduceat(y, starts[full]) & np.uint32(0xFFFF)
+            out[full, k] = np.minimum.reduceat(y, starts[full]) & np.uint32(0xFF)
     return out
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The share of equal values in each row: an estimate of the Jaccard similarity of the shingles."""
-    return (a == b).mean(axis=1)
+    """An estimate of the Jaccard similarity of the shingles: the share of equal values in each row, less those equal by chance."""
+    return np.maximum(256 * (a == b).mean(axis=1) - 1, 0) / 255
 
 
 def edited(text: str, following: str) -> str:
@@ -53,16 +54,17 @@ def edited(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-_COLUMNS = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-_SCHEMA = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_COLUMNS = ["text_hash", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+_SCHEMA = "text_hash bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
 def _compared(texts: list[str], following: list[str], own: np.ndarray, after: np.ndarray) -> list[pa.Array]:
     """The columns of ``_COLUMNS`` for texts, the texts that follow them, and both signatures."""
     other = [edited(a, b) for a, b in zip(texts, following, strict=True)]
     new = signatures(other)
+    hashes = np.array([xxhash.xxh64_intdigest(t.encode(), seed=42) for t in texts], np.uint64).view(np.int64)
     return [
-        pa.array(map(len, texts), pa.int64()), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in other], pa.string()),
+        pa.array(hashes), pa.array(map(len, texts), pa.int64()), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in other], pa.string()),
         pa.array([r.tobytes().hex() for r in own], pa.string()), pa.array([r.tobytes().hex() for r in new], pa.string()),
         pa.array(likeness(own, new)), pa.array(likeness(own, after)),
     ]
@@ -72,8 +74,9 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of the text edited with the next document's beginning, and their likeness.
 
     Documents follow one another by doc_id, then text, and the first follows
-    the last.  Columns: doc_id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited and near_next (0 to 1).  A null text counts
+    the last.  Columns: doc_id, text_hash (Spark's xxhash64), n_chars,
+    edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next
+    (0 to 1).  A null text counts
     as empty; rows with null ids come first.  Texts are sorted across the
     cluster once; only the rows at the partitions' edges meet afterwards.
     """
@@ -96,7 +99,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                     if n:
                         yield pa.RecordBatch.from_arrays([ids.slice(0, n), *_compared(here[:-1], here[1:], own[:-1], own[1:]), pa.nulls(n, pa.int32()), pa.nulls(n, pa.string()), pa.nulls(n, pa.string())], names)
         if last:
-            none = [pa.nulls(1, t) for t in (pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2)]
+            none = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2)]
             yield pa.RecordBatch.from_arrays([last[0], *none, pa.array([part], pa.int32()), pa.array([head]), pa.array([last[1]])], names)
 
     def join_edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,6 @@ from shelfwise.llm.divergence import audit_sources
 from shelfwise.llm.encoding import tokenizer_path
 from shelfwise.llm.importance import draw_similar
 from shelfwise.llm.languages import identify_languages, learn_languages
-from shelfwise.llm.minhash import fingerprint_documents
 from shelfwise.llm.packing import pack_documents
 from shelfwise.llm.personal_data import KINDS, find_personal_data, listed
 from shelfwise.llm.repeated_runs import remove_repeated_runs
@@ -75,10 +74,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """MinHash fingerprints of every document and of an edited copy, their likeness, and the document's group of similar texts."""
-    docs = read_table(spark, data_dir, "documents")
-    groups = similar_texts(docs).select("print", "group_id").distinct()
-    prints = fingerprint_documents(docs).withColumn("print", F.xxhash64(F.unhex("fingerprint")))
-    return prints.join(groups, "print").drop("print")
+    return similar_texts(read_table(spark, data_dir, "documents"))
 
 
 def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:

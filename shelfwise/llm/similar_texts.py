@@ -1,148 +1,143 @@
 """Groups of similar texts by MinHash bands and exact Jaccard similarity.
 
-A signature is cut into bands, and texts with an equal band are candidates.
-Where many texts share one, not all pairs are formed: first every text meets one
-candidate at a time, and what proves similar becomes one group.  Only texts of
-different groups that still share a band are then compared pair by pair.
+A fingerprint is cut into bands, and texts with an equal band are candidates.
+Each text first meets one of them, the one with which most of its candidates
+share a band too, as the origin of many copies does.  What proves similar
+becomes one group.  In bands that still hold several groups, the texts outside
+the largest meet all others in blocks, inside numpy, and a block gives back one
+link for two groups instead of one for each pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.components import group_names, linked_groups
+from shelfwise.llm.components import linked_groups
 from shelfwise.llm.encoding import text_slices
-from shelfwise.llm.minhash import PERMUTATIONS, SHINGLE_WORDS, signatures
+from shelfwise.llm.minhash import PERMUTATIONS, SHINGLE_WORDS, fingerprint_documents
 from shelfwise.llm.store import stored
 from shelfwise.llm.words import Words, shingles
 
-#: Values of a band: two texts of similarity 0.8 share none of the 24 bands once in 14,000 times.
-BAND_VALUES = 5
-#: Rounds in which each text meets one candidate.
-ROUNDS = 2
-#: Texts of one band that are compared with as many others under one key.
+#: Values of a band: two texts of similarity 0.8 share none of the 20 bands once in 430 times, of 0.85 once in 19,000.
+BAND_VALUES = 6
+#: Texts outside a band's largest group, and texts of the band, that meet in one task.
 BLOCK = 512
-#: A sketch has the lowest four bits of each value.  Texts of similarity 0.8 differ in 22 of 120 values, give or take 4.3.
-MOST_DIFFERENT = 40
-SKETCH = [f"s{i}" for i in range(PERMUTATIONS // 15)]
 
 
-def signed(docs: DataFrame) -> DataFrame:
-    """doc_id, a hash of the text's row, and the hash, sketch and bands of its signature."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "row", "print", *SKETCH, "bands"]
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """print and shingles: the distinct hashes of each text's word shingles, in order, as 32-bit integers."""
 
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            values = signatures(part.column("text").to_pylist())
-            sketch = ((values & 15).reshape(len(values), -1, 15).astype(np.int64) << 4 * np.arange(15)).sum(axis=2)
-            prints = np.array([xxhash.xxh64_intdigest(v.tobytes(), seed=42) for v in values], np.uint64).view(np.int64)
-            cut = values.reshape(len(values), -1, BAND_VALUES)
-            bands = np.array([xxhash.xxh64_intdigest(b.tobytes(), seed=i) for v in cut for i, b in enumerate(v)], np.uint64).view(np.int64)
-            places = pa.array(np.arange(0, len(bands) + 1, PERMUTATIONS // BAND_VALUES, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), *map(pa.array, (prints, *sketch.T)), pa.ListArray.from_arrays(places, pa.array(bands))], names)
+            words = Words(part.column("text"))
+            hashes, starts = shingles(words.hashes(), words.first, SHINGLE_WORDS)
+            sets = [np.unique((h >> np.uint64(32)).astype("<u4")).tobytes() for h in np.split(hashes, starts[1:-1])]
+            yield pa.RecordBatch.from_arrays([part.column("print"), pa.array(sets, pa.binary())], ["print", "shingles"])
 
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(sign, f"doc_id {kind}, row bigint, print bigint, {', '.join(f'{c} bigint' for c in SKETCH)}, bands array<bigint>")
+    return texts.select("print", "text").mapInArrow(hash_texts, "print bigint, shingles binary")
 
 
-def similar_pairs(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose ``texts`` (print, text) have word shingles of Jaccard similarity ``least`` or more."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) whose shingle ``sets`` have a Jaccard similarity of ``least`` or more."""
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text_a"):
-            sets = []
-            for name in ("text_a", "text_b"):
-                words = Words(part.column(name))
-                hashes, starts = shingles(words.hashes(), words.first, SHINGLE_WORDS)
-                sets.append([np.unique(h) for h in np.split(hashes, starts[1:-1])])
-            both = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in zip(*sets, strict=True)]
-            near = [common >= least * (total - common) for common, total in both]
-            yield part.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-
-    of = lambda name: texts.select(F.col("print").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
-
-
-def _different(a: str, b: str) -> Column:
-    """Values in which two sketches differ."""
-
-    def count(name: str) -> Column:
-        x = F.col(f"{a}.{name}").bitwiseXOR(F.col(f"{b}.{name}"))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseAND(F.lit(0x111111111111111)))  # one bit for each value
-
-    return reduce(lambda x, y: x + y, map(count, SKETCH))
-
-
-def _one_candidate(places: DataFrame, turn: int) -> DataFrame:
-    """Each text with the most alike of the texts that stand for its bands this turn, if that is of another group.
-
-    At first it is the text that shares its bands with the most others, as the
-    origin of many copies does.  Later each band draws its own.
+        for batch in batches:
+            both = zip(*([np.frombuffer(s, "<u4") for s in batch.column(c).to_pylist()] for c in ("set_a", "set_b")), strict=True)
+            counts = [(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in both]
+            near = [common >= least * (total - common) for common, total in counts]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    of = lambda name: sets.select(F.col("print").alias(name), F.col("shingles").alias(f"set_{name}"))
+    return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a bigint, b bigint")
+
+
+def linked_in_block(few: list[np.ndarray], few_groups: np.ndarray, many: list[np.ndarray], groups: np.ndarray, least: float) -> set[tuple[int, int]]:
+    """The pairs of different groups with a text of ``few`` and one of ``many`` that are similar."""
+    every, size, found = np.concatenate(many), np.array([len(s) for s in many]), set()
+    known, place = np.unique(every, return_inverse=True)
+    begin = np.cumsum(size) - size
+    for own, group in zip(few, few_groups, strict=True):
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        shared = np.zeros(len(known), np.int32)
+        shared[at[known[at] == own]] = 1
+        common = np.add.reduceat(shared[place], begin)
+        near = (common >= least * (size + len(own) - common)) & (groups != group)
+        found |= {(int(group), int(g)) for g in np.unique(groups[near])}
+    return found
+
+
+def _links_between_groups(places: DataFrame, sets: DataFrame, least: float, block: int) -> DataFrame:
+    """The groups (a, b) that hold two similar texts with a band in common.
+
+    ``places`` (band, print, group, main) has the texts of shared bands; ``main``
+    is a group that most of the band's texts are likely to be in.
     """
-    text = F.struct("print", "group", *SKETCH)
-    order = F.struct("known", "print") if turn == 0 else F.xxhash64("band", "print", F.lit(turn))
-    heads = places.groupBy("band").agg(F.max_by(text, order).alias("h"))
-    met = places.alias("p").join(heads, "band").where(F.col("h.group") != F.col("p.group")).withColumn("different", _different("p", "h"))
-    best = met.where(F.col("different") <= MOST_DIFFERENT).groupBy("p.print").agg(F.min(F.struct("different", "h.print")).alias("m"))
-    return best.select(F.col("print").alias("a"), F.col("m.print").alias("b"))
-
-
-def _all_candidates(places: DataFrame, block: int) -> DataFrame:
-    """Every two texts of different groups that share a band and have like sketches.
-
-    The texts of a band are cut into blocks, and every two blocks meet under a key of their own.
-    """
-    bands = places.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h"), F.ceil(F.count(F.lit(1)) / block).cast("int").alias("n"))
-    rows = places.join(bands.where("g != h").select("band", "n"), "band").withColumn("block", F.pmod(F.xxhash64("print"), F.col("n")).cast("int"))
-    kept = ["band", "print", "group", *SKETCH]
-    left = rows.select(*kept, F.col("block").alias("i"), F.explode(F.sequence("block", F.col("n") - 1)).alias("j")).alias("l")
-    right = rows.select(*kept, F.explode(F.sequence(F.lit(0), "block")).alias("i"), F.col("block").alias("j")).alias("r")
-    once = (F.col("l.i") < F.col("l.j")) | (F.col("l.print") < F.col("r.print"))
-    same = [F.col(f"l.{c}") == F.col(f"r.{c}") for c in ("band", "i", "j")]
-    other = (F.col("l.group") != F.col("r.group")) & (_different("l", "r") <= MOST_DIFFERENT)
-    pairs = left.join(right, [*same, once, other])
-    return pairs.select(F.greatest("l.print", "r.print").alias("a"), F.least("l.print", "r.print").alias("b")).distinct()
+    other = F.col("group") != F.col("main")
+    bands = places.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.count_if(other).alias("n_other")).where("n_other > 0")
+    rows = places.join(bands, "band")
+    blocks = lambda n, width: F.ceil(F.col(n) / width).cast("int")
+    draw = lambda n: F.pmod(F.xxhash64("print"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    n_i, n_j = blocks("n_other", block), blocks("n", 8 * block)
+    few = rows.where(other).select("band", draw(n_i).alias("i"), each(n_j).alias("j"), "print", "group", F.lit(True).alias("few"))
+    many = rows.select("band", each(n_i).alias("i"), draw(n_j).alias("j"), "print", "group", F.lit(False).alias("few"))
+
+    def compare(texts: pd.DataFrame) -> pd.DataFrame:
+        few, many = texts[texts["few"]], texts[~texts["few"]]
+        if few.empty or many.empty:
+            return pd.DataFrame(columns=["a", "b"])
+        of = lambda t: [np.frombuffer(s, "<u4") for s in t["shingles"]]
+        return pd.DataFrame(sorted(linked_in_block(of(few), few["group"].to_numpy(), of(many), many["group"].to_numpy(), least)), columns=["a", "b"])
+
+    return few.unionByName(many).join(sets, "print").groupBy("band", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
 def similar_texts(docs: DataFrame, least: float = 0.8, block: int = BLOCK) -> DataFrame:
-    """doc_id, print and group_id of every row of ``docs``.
+    """The columns of ``fingerprint_documents`` and group_id, for every row of ``docs``.
 
     Texts are in one group if steps of Jaccard similarity ``least`` (0.8 or
     more) lead from one to the other, over shingles of five words; group_id is
-    the smallest doc_id of the group, and print is Spark's xxhash64 of the
-    signature's bytes.  Texts with equal signatures count as
+    the smallest doc_id of the group.  Texts with equal fingerprints count as
     equal, among them those that are null or have no word.  Rows with a null or
     repeated doc_id each give a row; a group of null ids alone has a null
     group_id.
     """
-    marks = stored(signed(docs), "signatures")
-    each = stored(marks.dropDuplicates(["print"]).drop("doc_id"), "distinct")
-    bands = each.select("print", F.explode("bands").alias("band"))
+    marks = fingerprint_documents(docs).withColumn("print", F.xxhash64("fingerprint"))
+    each = marks.groupBy("print").agg(F.min_by(F.struct("text_hash", "fingerprint"), "text_hash").alias("t")).select("print", "t.*")
+    digits = 2 * BAND_VALUES
+    bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + digits * i, digits)) for i in range(PERMUTATIONS // BAND_VALUES)]
+    bands = each.select("print", F.explode(F.array(*bands)).alias("band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = stored(bands.join(shared, "band"), "shared_bands")
+
+    meeting = each.join(shared.select("print").distinct(), "print", "left_semi").select("print", "text_hash")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text")).join(meeting, "text_hash").dropDuplicates(["print"])
+    sets = stored(shingle_sets(texts), "shingles")
+
     known = shared.groupBy("print").agg(F.sum("n").alias("known"))
-    meeting = stored(each.drop("bands").join(known, "print"), "meeting")  # texts that share a band
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row"), "text").join(meeting.select("row", "print"), "row").dropDuplicates(["print"]).select("print", "text")
-    texts = stored(texts, "candidates")
-
-    places, links = stored(shared.drop("n").join(meeting.drop("row"), "print"), "places"), None
-    grouped = places.withColumn("group", F.col("print"))
-    for turn in range(ROUNDS + 1):
-        pairs = _one_candidate(grouped, turn) if turn < ROUNDS else _all_candidates(grouped, block)
-        found = similar_pairs(pairs, texts, least)
-        links = stored(found if links is None else links.unionByName(found), "similar")
-        groups = linked_groups(links)
-        of = groups.select(F.col("member").alias("print"), "least")
-        grouped = places.join(of, "print", "left").withColumn("group", F.coalesce("least", "print")).drop("least")
-    names = group_names(marks, groups).withColumnRenamed("component_id", "group_id")
-    return marks.select("doc_id", "print").join(names, "print").select("doc_id", "print", "group_id")
+    hubs = shared.join(known, "print").groupBy("band").agg(F.max_by("print", F.struct("known", "print")).alias("hub"))
+    places = stored(shared.select("band", "print").join(hubs, "band"), "places")
+    met = places.where("print != hub").groupBy("print", "hub").agg(F.count(F.lit(1)).alias("n"))
+    pairs = met.groupBy(F.col("print").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
+    links = stored(similar_pairs(pairs, sets, least), "similar")
+
+    groups = linked_groups(links)
+    of = lambda name, group: groups.select(F.col("member").alias(name), F.col("least").alias(group))
+    grouped = places.join(of("print", "group"), "print", "left").join(of("hub", "main"), "hub", "left")
+    grouped = grouped.select("band", "print", F.coalesce("group", "print").alias("group"), F.coalesce("main", "hub").alias("main"))
+    more = _links_between_groups(grouped, sets, least, block).distinct()
+    groups = linked_groups(stored(links.unionByName(more), "similar"))
+
+    first = marks.groupBy("print").agg(F.min("doc_id").alias("group_id"))
+    linked = groups.select(F.col("member").alias("print"), "least")
+    members = linked.unionByName(linked.select(F.col("least").alias("print"), "least").distinct()).join(first, "print")
+    named = members.join(members.groupBy("least").agg(F.min("group_id").alias("name")), "least").select("print", "name")
+    # In a group of null ids alone, both names are null.
+    named = marks.join(first, "print").join(named, "print", "left").withColumn("group_id", F.coalesce("name", "group_id"))
+    return named.drop("print", "text_hash", "name")

@@ -14,12 +14,12 @@ from corpus_pipeline import known_languages
 from shelfwise.llm.components import linked_groups
 from shelfwise.llm.decontaminate import find_items, without_items
 from shelfwise.llm.languages import identify_languages, learn_languages
-from shelfwise.llm.minhash import edited, fingerprint_documents
+from shelfwise.llm.minhash import edited, fingerprint_documents, signatures
 from shelfwise.llm.personal_data import find_personal_data, listed
 from shelfwise.llm.repeated_runs import remove_repeated_runs
 from shelfwise.llm.sharding import assign_shards, fill_slots
 from shelfwise.llm.simhash import close_pairs, near_duplicates, one_of_each
-from shelfwise.llm.similar_texts import similar_texts
+from shelfwise.llm.similar_texts import BAND_VALUES, similar_texts
 
 SCHEMA = "doc_id bigint, text string, at string, fingerprint string"
 RNG = random.Random(5)
@@ -220,5 +220,14 @@ def test_similar_texts_match_brute_force(spark, block):
     assert sorted(map(repr, map(tuple, got))) == sorted(repr((i, g)) for (i, _), g in zip(rows, least, strict=True))
 
 
+def test_most_pairs_of_similarity_08_share_a_band():
+    rng, near = np.random.default_rng(6), []
+    for _ in range(400):  # 180 of 220 words' runs in common, give or take the edges
+        common, a, b = ([f"w{x}" for x in rng.integers(0, 1 << 40, n)] for n in (180, 20, 20))
+        near.append((signatures([" ".join(common + a), " ".join(common + b)]).reshape(2, -1, BAND_VALUES)))
+    found = [(x == y).all(axis=1).any() for x, y in near]
+    assert np.mean(found) > 0.98
+
+
 def test_no_texts_have_no_groups(spark):
     assert similar_texts(table(spark, [])).collect() == []
