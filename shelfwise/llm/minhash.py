@@ -108,7 +108,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *_compared(texts, following, signatures(texts), signatures(following))], ["doc_id", *_COLUMNS])
 
     names = ["doc_id", *_COLUMNS, "part", "head", "tail"]
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     done = stored(rows.mapInArrow(compare, f"doc_id {kind}, {_SCHEMA}, part int, head string, tail string"), "minhash")
     edges = done.where("part is not null")  # one row for each partition
     parts = sorted(r["part"] for r in edges.select("part").collect())

@@ -109,20 +109,20 @@ def similar_texts(docs: DataFrame, least: float = 0.8, block: int = BLOCK) -> Da
     group_id.
     """
     marks = fingerprint_documents(docs).withColumn("print", F.xxhash64("fingerprint"))
-    each = marks.groupBy("print").agg(F.min_by(F.struct("text_hash", "fingerprint"), "text_hash").alias("t")).select("print", "t.*")
     digits = 2 * BAND_VALUES
     bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + digits * i, digits)) for i in range(PERMUTATIONS // BAND_VALUES)]
-    bands = each.select("print", F.explode(F.array(*bands)).alias("band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = stored(bands.join(shared, "band"), "shared_bands")
-
-    meeting = each.join(shared.select("print").distinct(), "print", "left_semi").select("print", "text_hash")
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text")).join(meeting, "text_hash").dropDuplicates(["print"])
-    sets = stored(shingle_sets(texts), "shingles")
-
-    known = shared.groupBy("print").agg(F.sum("n").alias("known"))
+    bands = marks.select("print", F.explode(F.array(*bands)).alias("band"))
+    # Tables of what few texts have in common are written first, so that Spark knows if they are small enough to send to all.
+    several = stored(bands.groupBy("band").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a != b").select("band"), "bands")
+    shared = stored(bands.join(several, "band").distinct(), "shared_bands")
+    meeting = stored(marks.join(shared.select("print").distinct(), "print", "left_semi").groupBy("print").agg(F.min("text_hash").alias("text_hash")), "meeting")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    sets = stored(shingle_sets(texts.join(meeting, "text_hash").dropDuplicates(["print"])), "shingles")
+
+    sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    known = shared.join(sizes, "band").groupBy("print").agg(F.sum("n").alias("known"))
     hubs = shared.join(known, "print").groupBy("band").agg(F.max_by("print", F.struct("known", "print")).alias("hub"))
-    places = stored(shared.select("band", "print").join(hubs, "band"), "places")
+    places = stored(shared.join(hubs, "band"), "places")
     met = places.where("print != hub").groupBy("print", "hub").agg(F.count(F.lit(1)).alias("n"))
     pairs = met.groupBy(F.col("print").alias("a")).agg(F.max_by("hub", F.struct("n", "hub")).alias("b"))
     links = stored(similar_pairs(pairs, sets, least), "similar")
@@ -134,10 +134,12 @@ def similar_texts(docs: DataFrame, least: float = 0.8, block: int = BLOCK) -> Da
     more = _links_between_groups(grouped, sets, least, block).distinct()
     groups = linked_groups(stored(links.unionByName(more), "similar"))
 
-    first = marks.groupBy("print").agg(F.min("doc_id").alias("group_id"))
+    # Names are only needed for texts with copies or links; any other is a group of its own.
+    first = marks.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     linked = groups.select(F.col("member").alias("print"), "least")
-    members = linked.unionByName(linked.select(F.col("least").alias("print"), "least").distinct()).join(first, "print")
-    named = members.join(members.groupBy("least").agg(F.min("group_id").alias("name")), "least").select("print", "name")
-    # In a group of null ids alone, both names are null.
-    named = marks.join(first, "print").join(named, "print", "left").withColumn("group_id", F.coalesce("name", "group_id"))
+    linked = linked.unionByName(linked.select(F.col("least").alias("print"), "least").distinct())
+    several = first.join(linked, "print", "left").where("n > 1 or least is not null").withColumn("least", F.coalesce("least", "print"))
+    several = stored(several.select("print", "least", "first"), "groups")
+    names = several.join(several.groupBy("least").agg(F.min("first").alias("name")), "least").select("print", "name")
+    named = marks.join(stored(names, "names"), "print", "left").withColumn("group_id", F.coalesce("name", "doc_id"))
     return named.drop("print", "text_hash", "name")
