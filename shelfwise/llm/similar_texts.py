@@ -28,40 +28,40 @@ from shelfwise.llm.words import Words, shingles
 BAND_VALUES = 6
 #: Texts outside a band's largest group, and texts of the band, that meet in one task.
 BLOCK = 512
-#: Size of the bitmap that tells most texts without a candidate: 16 MB, for some ten million texts with one.
+#: Size of a bitmap of hashes: 16 MB, which tells apart some ten million of them.
 FILTER_BITS = 1 << 27
 
 
-def membership(hashes: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` in which the place of every text_hash is set."""
-    place = F.pmod("text_hash", F.lit(FILTER_BITS))
-    bits = hashes.groupBy(F.shiftright(place, 3).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod(text_hash, {FILTER_BITS}) & 7 as int))")).alias("bits")).toPandas()
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    out[bits["at"]] = bits["bits"]
-    return out
+def likely_in(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key``, a 64-bit hash, is in ``wanted``, and some others.
 
+    A bitmap of fixed size drops most others where they are read, so a join with
+    ``wanted`` that follows has less to shuffle.  It keeps more the fuller it is.
+    """
+    place = F.pmod(key, F.lit(FILTER_BITS))
+    bits = wanted.groupBy(F.shiftright(place, 3).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1, cast(pmod({key}, {FILTER_BITS}) & 7 as int))")).alias("bits")).toPandas()
+    known = np.zeros(FILTER_BITS // 8, np.uint8)
+    known[bits["at"]] = bits["bits"]
 
-def shingle_sets(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """print and shingles of each text of ``wanted`` (text_hash, print): the distinct hashes of its word shingles, in order, as 32-bit integers.
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(key).to_numpy() % FILTER_BITS
+            yield batch.filter(pa.array(known[place >> 3] >> (place & 7) & 1 > 0))
 
-    Most other texts are dropped where they are read, by a bitmap of fixed size;
-    the join that follows is exact, however full that is.
-    """
-    known = membership(wanted)
+    return rows.mapInArrow(keep, rows.schema)
+
+
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """text_hash and shingles: the distinct hashes of each text's word shingles, in order, as 32-bit integers."""
 
     def hash_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            place = part.column("text_hash").to_numpy() % FILTER_BITS
-            part = part.filter(pa.array(known[place >> 3] >> (place & 7) & 1 > 0))
-            if part.num_rows:
-                words = Words(part.column("text"))
-                hashes, starts = shingles(words.hashes(), words.first, SHINGLE_WORDS)
-                sets = [np.unique((h >> np.uint64(32)).astype("<u4")).tobytes() for h in np.split(hashes, starts[1:-1])]
-                yield pa.RecordBatch.from_arrays([part.column("text_hash"), pa.array(sets, pa.binary())], ["text_hash", "shingles"])
+            words = Words(part.column("text"))
+            hashes, starts = shingles(words.hashes(), words.first, SHINGLE_WORDS)
+            sets = [np.unique((h >> np.uint64(32)).astype("<u4")).tobytes() for h in np.split(hashes, starts[1:-1])]
+            yield pa.RecordBatch.from_arrays([part.column("text_hash"), pa.array(sets, pa.binary())], ["text_hash", "shingles"])
 
-    rows = texts.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    sets = rows.mapInArrow(hash_texts, "text_hash bigint, shingles binary")
-    return sets.join(wanted, "text_hash").select("print", "shingles").dropDuplicates(["print"])
+    return texts.select("text_hash", "text").mapInArrow(hash_texts, "text_hash bigint, shingles binary")
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -133,11 +133,12 @@ def similar_texts(docs: DataFrame, least: float = 0.8, block: int = BLOCK) -> Da
     digits = 2 * BAND_VALUES
     bands = [F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + digits * i, digits)) for i in range(PERMUTATIONS // BAND_VALUES)]
     bands = marks.select("print", F.explode(F.array(*bands)).alias("band"))
-    # Tables of what few texts have in common are written first, so that Spark knows if they are small enough to send to all.
     several = stored(bands.groupBy("band").agg(F.min("print").alias("a"), F.max("print").alias("b")).where("a != b").select("band"), "bands")
-    shared = stored(bands.join(several, "band").distinct(), "shared_bands")
+    shared = stored(likely_in(bands, "band", several).join(several, "band").distinct(), "shared_bands")
     meeting = stored(marks.join(shared.select("print").distinct(), "print", "left_semi").groupBy("print").agg(F.min("text_hash").alias("text_hash")), "meeting")
-    sets = stored(shingle_sets(docs, meeting), "shingles")
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    sets = shingle_sets(likely_in(texts, "text_hash", meeting)).join(meeting, "text_hash").select("print", "shingles")
+    sets = stored(sets.dropDuplicates(["print"]), "shingles")
 
     sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     known = shared.join(sizes, "band").groupBy("print").agg(F.sum("n").alias("known"))
