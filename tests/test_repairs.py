@@ -55,7 +55,7 @@ def test_unfinished_attempt_of_a_batch_is_not_read(spark, tmp_path):
     batch = spark.createDataFrame(lines, "offset bigint, file_name string, line string, arrived_at timestamp")
     out = str(tmp_path / "out")
     RS.process_batch(batch, 0, out, keep_latest=True)
-    for table in ("reviews", "seen", "latest"):
+    for table in ("reviews", "seen", "latest/rows", "latest/index"):
         (attempt,) = os.listdir(f"{out}/{table}/batch_id=0")
         os.remove(f"{out}/{table}/batch_id=0/{attempt}/_SUCCESS")
     RS.process_batch(batch, 0, out, keep_latest=True)
