@@ -29,12 +29,14 @@ PIECE = re.compile(rf" ?[{_LETTERS}]+| ?[^ \n{_LETTERS}]+|[ \n]+\Z|[ \n]+(?=[ \n
 OTHER = re.compile(r"['|\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u0100-\U0010ffff]")
 #: In other texts a cut lies before a blank that precedes a visible character.
 CUT = re.compile(r"(?= \S)")
+#: A letter and the sign after it: no tokenizer here joins the two.
+AFTER_LETTER = rf"([{_LETTERS}])([!-&(-/:-@\[-`{{}}~])"
 #: Texts with a blank or line end before other white space or at the end, or with signs that mark words here.
-UNEVEN = r"[ \n]([\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)|[\x{00}\x{01}]"
+UNEVEN = r"[ \n]([\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)|[\x{00}-\x{02}]"
 #: Pieces that keep their ids when they stand on lines of their own.
 ALONE = re.compile(r" ?\S+")
-#: Remembered pieces, and words of one piece or more; beyond it only those of the texts at hand are kept.
-MEMO_PIECES, MEMO_WORDS = 400_000, 120_000
+#: Remembered pieces, and words of even texts; beyond it only those of the texts at hand are kept.
+MEMO_PIECES, MEMO_WORDS = 200_000, 300_000
 #: Longer pieces are not remembered.
 MEMO_CHARS = 100
 #: Pieces that are encoded in one call.
@@ -95,15 +97,18 @@ class TextEncoder:
             return self._joined(texts.to_pylist(), values, join)
         odd = pc.match_substring_regex(texts, UNEVEN)
         even = pc.replace_substring(texts.filter(pc.invert(odd)), "\n", " \x01")
+        even = pc.replace_substring_regex(even, AFTER_LETTER, "\\1 \x02\\2")
         words = pc.split_pattern(pc.binary_join_element_wise("\0", even, ""), " ")
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.words) > MEMO_WORDS:  # what is in use now is likely to come again
             self.words = {w: self.words[w] for w in distinct if w in self.words}
         new = [w for w in distinct if w not in self.words]
-        # The first word of a text and those of a line have no blank before them.
-        real = [w[1:] if w[0] == "\0" else "\n" + w[1:] if w[0] == "\x01" else " " + w for w in new]
-        self.words.update(zip(new, self._joined(real, values, join), strict=True))
+        short = [w for w in new if len(w) <= MEMO_CHARS and w[0] != "\x01" and w != "\0"]
+        for i in range(0, len(short), LINES):
+            self.words.update(zip(short[i : i + LINES], values(*self._lines([_as_written(w) for w in short[i : i + LINES]])), strict=True))
+        new = [w for w in new if w not in self.words]
+        self.words.update(zip(new, self._joined([_as_written(w) for w in new], values, join), strict=True))
         found = iter(gather([self.words[w] for w in distinct], coded.indices.to_numpy(), words.offsets.to_numpy()[1:]))
         other = iter(self._joined(texts.filter(odd).to_pylist(), values, join))
         return [next(other if o else found) for o in odd.to_pylist()]
@@ -157,6 +162,11 @@ def no_collection() -> Iterator[None]:
             gc.enable()
 
 
+def _as_written(word: str) -> str:
+    """A word of an even text with the blank or line end before it, which a text's first word and a sign after a letter lack."""
+    return word[1:] if word[0] in "\0\x02" else "\n" + word[1:] if word[0] == "\x01" else " " + word
+
+
 def _chained(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(lists), "<u4"), np.cumsum([len(x) for x in lists], dtype=np.int64)
 
@@ -185,7 +195,7 @@ def splits_into_words(spec: dict) -> bool:
     split = spec.get("pre_tokenizer") or {}
     split = split.get("pretokenizers", [split])[0]
     tokens = spec.get("added_tokens") or []
-    if spec.get("post_processor") or any(t["lstrip"] or t["rstrip"] or t["single_word"] or not OTHER.search(t["content"]) or len(t["content"].split()) != 1 for t in tokens):
+    if spec.get("post_processor") or any(t["lstrip"] or t["rstrip"] or t["single_word"] or not OTHER.search(t["content"]) or re.search(AFTER_LETTER, t["content"]) or len(t["content"].split()) != 1 for t in tokens):
         return False
     if split.get("type") == "ByteLevel":
         return split["use_regex"] and not split["add_prefix_space"] and not spec.get("normalizer")

@@ -9,7 +9,6 @@ in each class are joined and cut anew at the sequences' ends.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,10 +22,6 @@ from shelfwise.llm.encoding import text_slices, worker_encoder
 from shelfwise.llm.store import stored
 
 
-#: Rows of the table of places before each part that are broadcast, of some 30 bytes each.
-BROADCAST_ROWS = 1_000_000
-
-
 def piece_lengths(n_tokens: int, capacity: int) -> list[int]:
     """Lengths of the pieces of a document: whole sequences, then ever smaller shares of one.
 
@@ -53,26 +48,27 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     kind = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
     rests = [piece_lengths(n, capacity) for n in range(capacity)]
+    n_rests = np.array([len(x) for x in rests])
+    first_rest, rests = np.cumsum(n_rests) - n_rests, np.array([n for x in rests for n in x], np.int64)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, seen = worker_encoder(tokenizer, "ids"), TaskContext.get().partitionId(), Counter()
+        encoder, part, seen = worker_encoder(tokenizer, "ids"), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in text_slices(batches):
-            rows, starts, lengths, totals, ids, places = [], [], [], [], [], []
-            for row, raw in enumerate(encoder.ids(batch.column("text"))):
-                raw += end
-                total, at = len(raw) // 4, 0
-                for n in [capacity] * (total // capacity) + rests[total % capacity]:
-                    rows.append(row)
-                    starts.append(at)
-                    lengths.append(n)
-                    totals.append(total)
-                    ids.append(raw[4 * at : 4 * (at + n)])
-                    places.append(seen[n])
-                    seen[n] += 1
-                    at += n
+            raws = encoder.ids(batch.column("text"))
+            totals = np.array([len(raw) // 4 + 1 for raw in raws], np.int64)
+            whole, rest = totals // capacity, totals % capacity
+            n_pieces = whole + n_rests[rest]
+            row = np.repeat(np.arange(len(raws)), n_pieces)
+            nth = np.arange(len(row)) - (np.cumsum(n_pieces) - n_pieces + whole)[row]  # among the pieces of the rest
+            lengths = np.full(len(row), capacity, np.int64)
+            lengths[nth >= 0] = rests[(first_rest[rest][row] + nth)[nth >= 0]]
+            ends = np.cumsum(lengths)  # the pieces follow each other as the ids do
+            starts = ends - lengths - (np.cumsum(totals) - totals)[row]
+            edges = np.concatenate([[0], 4 * ends])
+            ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(edges), pa.py_buffer(end.join([*raws, b""]))])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(totals, pa.int64()),
-                 pa.array(ids, pa.binary()), pa.array([part] * len(rows), pa.int32()), pa.array(places, pa.int64())],
+                [batch.column("doc_id").take(pa.array(row)), pa.array(starts), pa.array(lengths), pa.array(totals[row]),
+                 ids.cast(pa.binary()), pa.array(np.full(len(row), part, np.int32)), pa.array(places_by_length(lengths, seen))],
                 ["doc_id", "start", "length", "doc_tokens", "ids", "part", "place"],
             )
 
@@ -82,18 +78,17 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     # Places within a class run on from part to part; there is a row for each part and class.
     counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    base, n_sequences, n_rows = [], 0, 0
-    for length, n, parts in sorted(counts.groupBy("length").agg(F.sum("n"), F.count(F.lit(1))).collect()):
+    # Written as a table, so that Spark knows its size when it chooses how to join it.
+    before = stored(counts.select("length", "part", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "places")
+    base, n_sequences = [], 0
+    for length, n in sorted(before.groupBy("length").agg(F.sum("n")).collect()):
         full = n // (capacity // length)
         base.append((length, n_sequences, full * (capacity // length)))
-        n_sequences, n_rows = n_sequences + full, n_rows + parts
-    if n_rows <= BROADCAST_ROWS:  # else Spark joins it by a shuffle
-        before = F.broadcast(before)
+        n_sequences += full
     classes = docs.sparkSession.createDataFrame(base, "length bigint, first bigint, whole bigint")  # at most `capacity` rows
     each = F.lit(capacity) / F.col("length")
     placed = (
-        pieces.join(before, ["length", "part"]).join(F.broadcast(classes), "length")
+        pieces.join(before.drop("n"), ["length", "part"]).join(F.broadcast(classes), "length")
         .withColumn("place", F.col("place") + F.col("before"))
         .withColumn("each", F.floor(each))
     )
@@ -123,6 +118,20 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     return whole.select(columns).unionByName(rest)
 
 
+def places_by_length(lengths: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The place of each piece among those of its length, after the ``seen`` ones, which then count these too.
+
+    >>> places_by_length(np.array([3, 5, 3]), np.array([0, 0, 0, 7, 0, 0])).tolist()
+    [7, 0, 8]
+    """
+    order = np.argsort(lengths, kind="stable")
+    n = np.bincount(lengths, minlength=len(seen))
+    places = np.empty(len(lengths), np.int64)
+    places[order] = np.arange(len(lengths)) + (seen - np.cumsum(n) + n)[lengths[order]]
+    seen += n
+    return places
+
+
 def sequence_lengths(n_tokens: int, capacity: int) -> list[int]:
     """Whole sequences, then powers of two, which need no padding.
 
