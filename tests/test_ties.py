@@ -43,6 +43,15 @@ def test_neighbours_are_the_same_for_any_block_size(spark):
     want, *others = [sorted(map(tuple, N.top_neighbours(split, 5, size).collect())) for size in (1000, 1, 7)]
     assert want and all(o == want for o in others)
     train = {(u, b): r for u, b, r, s in rows if s == "train"}
-    cands = {(r.u, r.i, r.v) for r in N.candidate_raters(split, 4).select("u", "i", "v").collect()}
+    cands = {(r.u, r.i, r.v) for r in N.candidate_raters(N.warm_tests(split), N.train_pairs(split), 4).select("u", "i", "v").collect()}
     readers = {u for u, _ in train}
     assert cands == {(u, b, v) for u, b, _, s in rows if s == "test" and u in readers for v, i in train if i == b and v != u}
+
+
+def test_neighbours_found_in_waves(spark):
+    rng = np.random.default_rng(4)  # most readers agree, so many pairs leave after a wave
+    rows = [(f"u{u:03d}", f"b{b}", 5.0 if rng.random() < 0.8 else 3.0, "test" if rng.random() < 0.2 else "train")
+            for u in range(90) for b in range(6) if b == 0 or rng.random() < 0.4]
+    split = spark.createDataFrame(rows, "reviewerID string, asin string, rating double, split string")
+    want, *others = [sorted(map(tuple, N.top_neighbours(split, 4, first_wave=first).collect())) for first in (1000, 12, 3)]
+    assert want and all(got == want for got in others)
