@@ -7,7 +7,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.review_json import trim_space
 from shelfwise.operators.latest import upsert_in_batches
+from shelfwise.operators.merging import dated_ratings, merge_ratings, utc_day
 from shelfwise.operators.positions import nth_smallest
 from shelfwise.plans import inputs
 from shelfwise.sources import rating_export as X
@@ -118,3 +120,20 @@ def upsert_latest_reviews(spark: SparkSession, data_dir: str, years_per_batch: i
     batches = [reviews.where(era == e) for e in eras]
     return upsert_in_batches(batches, out, ["reviewerID", "asin"], ["unixReviewTime", "ingested_at"])
 
+
+def merge_rating_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One rating per reader and book from the reviews, the raw review lines and
+    the text export together (written as a table); no rating counts twice.
+
+    Repeats need no step of their own: equal ratings are one, so neither review
+    texts nor raw lines are shuffled.
+    """
+    lines = spark.read.schema(RL.REVIEW_LINES_SCHEMA).parquet(table_path(data_dir, "review_lines"))
+    parsed = RL.valid_reviews(RL.classify(lines.withColumn("text", trim_space("line"))))
+    reviews = inputs.reviews(spark, data_dir).where(F.col("overall").between(1.0, 5.0))
+    merged = merge_ratings({
+        "reviews": dated_ratings(reviews, "asin", "overall", utc_day("unixReviewTime")),
+        "lines": dated_ratings(parsed, "asin", "overall", utc_day("unixReviewTime")),
+        "export": dated_ratings(X.accepted(_export(spark, data_dir)), "productID", "rating", F.col("review_date")),
+    })
+    return write_parquet(merged, f"{out_dir or new_run_dir(spark, 'merge_rating_sources')}/ratings")
