@@ -26,13 +26,18 @@ U_IDX, I_IDX = "user_idx", "item_idx"
 
 @dataclass(frozen=True)
 class AlsParams:
-    """Defaults: rank 1, 10 iterations, regularisation 0.5, non-negative, seed 0."""
+    """Defaults: rank 1, 10 iterations, regularisation 0.5, non-negative, seed 0.
+
+    With ``choices`` the model is fitted to which books readers rated, not to the
+    ratings, which only say how certain each choice is.
+    """
 
     rank: int = 1
     max_iter: int = 10
     reg_param: float = 0.5
     seed: int = 0
     nonnegative: bool = True
+    choices: bool = False
 
 
 def estimator(p: AlsParams = AlsParams()) -> ALS:
@@ -40,7 +45,7 @@ def estimator(p: AlsParams = AlsParams()) -> ALS:
     or book has no factors are dropped when scoring."""
     return ALS(
         rank=p.rank, maxIter=p.max_iter, regParam=p.reg_param, seed=p.seed,
-        nonnegative=p.nonnegative, implicitPrefs=False, coldStartStrategy="drop",
+        nonnegative=p.nonnegative, implicitPrefs=p.choices, alpha=1.0, coldStartStrategy="drop",
         userCol=U_IDX, itemCol=I_IDX, ratingCol="rating",
     )
 

@@ -57,6 +57,12 @@ def kfold_assign(train: DataFrame, folds: int = 3, user: str = USER, item: str =
     return train.select(user, item, F.pmod(pair_hash32(user, item), F.lit(folds)).cast("int").alias("fold"))
 
 
+def hold_out_fold(split: DataFrame, fold: int = 0, folds: int = 3) -> DataFrame:
+    """The train pairs of ``split`` alone, with one of their ``folds`` as the new test side."""
+    held = F.pmod(pair_hash32(USER, ITEM), F.lit(folds)) == fold
+    return train_pairs(split).withColumn("split", F.when(held, "test").otherwise("train"))
+
+
 def random_split(pairs: DataFrame, test_fraction: float = 0.2, seed: int = 0,
                  user: str = USER, item: str = ITEM) -> DataFrame:
     """Seeded random split, drawn in one pass so that each pair appears once;

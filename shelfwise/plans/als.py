@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import als as A
@@ -17,7 +17,7 @@ from shelfwise.operators.baselines import warm_test_pairs
 from shelfwise.operators.encode import frequency_index
 from shelfwise.operators.foldin import best_books, reader_vectors
 from shelfwise.operators.reclists import exclude_seen
-from shelfwise.operators.split import kfold_assign, test_pairs, train_pairs
+from shelfwise.operators.split import hold_out_fold, kfold_assign, test_pairs, train_pairs
 from shelfwise.plans import inputs
 from shelfwise.plans.ingest import export_ratings, ingest_lines, rating_csv
 from shelfwise.sources.review_lines import read_line_files
@@ -184,6 +184,31 @@ def als_cross_validate(spark: SparkSession, data_dir: str, parallelism: int = 4,
     return spark.createDataFrame(rows, "rank int, max_iter int, reg_param double, avg_rmse double, is_best boolean")
 
 
+def choice_model_job(spark: SparkSession, data_dir: str, ranks: Iterable[int] = SWEEP_RANKS) -> DataFrame:
+    """A model of which books readers choose, with the rank that finds most of the held-out ones.
+
+    Each rank is fitted on two of three folds and judged by recall in the first 50
+    on the third.  The best one (equal recalls: the smallest) is refitted on all
+    train pairs, saved with its lists, and judged on the test rows.
+    """
+    prep = prepare(spark, data_dir)
+    root = new_run_dir(spark, "choice_model_job")
+    held = write_parquet(hold_out_fold(prep.train.withColumn("split", F.lit("train"))), f"{root}/folds")
+    held = replace(prep, split=held, train=train_pairs(held))
+
+    def judged(data: Prepared, rank: int, out: str) -> tuple[ALSModel, Row]:
+        model = A.fit(data.train, A.AlsParams(rank, 10, 0.5, choices=True))
+        lists = write_parquet(A.recommend(model, data.dictionary, 50), f"{out}/recommendations")
+        return model, _ranking_row(model, data, lists).first()
+
+    found = {rank: judged(held, rank, f"{root}/rank={rank}")[1] for rank in ranks}
+    best = min(found, key=lambda rank: (-found[rank]["recall_at_50"], rank))
+    model, tested = judged(prep, best, f"{root}/best")
+    save_model(model, f"{root}/best/model")
+    rows = [(rank, row["n_users"], row["recall_at_50"], rank == best, tested["recall_at_50"] if rank == best else None) for rank, row in found.items()]
+    return spark.createDataFrame(rows, "rank int, n_users bigint, recall_at_50 double, is_best boolean, test_recall_at_50 double")
+
+
 def als_quick_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory run: rank 25, 5 iterations, regularisation 0.09; test RMSE and 20 books per reader."""
     prep = prepare(spark, data_dir)

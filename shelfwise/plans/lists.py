@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import predictions as P
 from shelfwise.operators import ranking as K
 from shelfwise.operators import reclists as L
+from shelfwise.operators.co_reading import list_reasons
 from shelfwise.operators.publishing import fill_lists, publish
 from shelfwise.operators.reach import reach_report
 from shelfwise.operators.split import train_pairs
@@ -307,3 +308,24 @@ offered AS (SELECT *, 'model' AS source FROM listed UNION ALL SELECT reviewerID,
 shown AS (SELECT * FROM offered QUALIFY row_number() OVER (PARTITION BY reviewerID, productID ORDER BY place) = 1)
 SELECT reviewerID, row_number() OVER (PARTITION BY reviewerID ORDER BY place)::INTEGER AS position, productID, source
 FROM shown ANTI JOIN (SELECT reviewerID, asin AS productID FROM pair_ratings) USING (reviewerID, productID) QUALIFY position <= 10"""
+
+
+def explain_reader_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each book on a reader's current list, the one they liked whose readers most often read it too."""
+    root = new_run_dir(spark, "explain_reader_lists")
+    listed = L.explode_lists(latest_recommendation_lists(spark, data_dir)).where("productID is not null")
+    listed = write_parquet(listed.select(USER, "position", "productID"), f"{root}/listed")
+    return list_reasons(listed, write_parquet(inputs.pair_ratings(spark, data_dir), f"{root}/pairs"))
+
+
+EXPLAIN_READER_LISTS_SQL = f"""WITH {SPLIT_CTES}, {_LATEST_CTE},
+listed AS (SELECT reviewerID, position, r.productID AS productID FROM
+           (SELECT reviewerID, unnest(recommendations) AS r, unnest(range(1, len(recommendations) + 1))::INTEGER AS position FROM latest) WHERE r.productID IS NOT NULL),
+n AS (SELECT asin, count(*) AS readers FROM pair_ratings GROUP BY asin),
+c AS (SELECT a.asin AS reason, b.asin AS productID, count(*) AS n_common FROM pair_ratings a JOIN pair_ratings b USING (reviewerID)
+      WHERE a.asin <> b.asin GROUP BY ALL),
+best AS (SELECT l.reviewerID, position, reason, n_common, n_common / readers AS share
+         FROM listed l JOIN pair_ratings p ON p.reviewerID = l.reviewerID AND p.rating >= 3.5
+         JOIN c ON c.reason = p.asin AND c.productID = l.productID JOIN n ON n.asin = p.asin
+         QUALIFY row_number() OVER (PARTITION BY l.reviewerID, position ORDER BY share DESC, n_common DESC, reason) = 1)
+SELECT reviewerID, position, productID, reason, n_common, share FROM listed LEFT JOIN best USING (reviewerID, position)"""
