@@ -60,7 +60,10 @@ def remove_repeated_runs(docs: DataFrame, run: int = 50) -> DataFrame:
     words and replaces a column of that name.  Rows equal in doc_id and text
     count as one, and are left with the same text.  Null texts stay null.
     """
-    docs = docs.drop("n_removed", "_row", "_runs").withColumn("_row", F.xxhash64("doc_id", "text"))
+    docs = docs.drop("n_removed")
+    names = docs.columns
+    plain = [c if c in ("doc_id", "text") else f"column {i}" for i, c in enumerate(names)]  # no clash with those added here
+    docs = docs.toDF(*plain).withColumn("_row", F.xxhash64("doc_id", "text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     order = ["doc_id", "_row", "at"]
 
@@ -114,25 +117,24 @@ def remove_repeated_runs(docs: DataFrame, run: int = 50) -> DataFrame:
     lines = docs.select("doc_id", "text", "_row").mapInArrow(lines_of, schema).withColumn("again", repeated).where("again")
     at_lines = lines.groupBy("_row").agg(F.collect_set("at").alias("at"))  # no more than a text has words
     # All columns go along, so that both joins use one shuffle of the texts.
-    near = docs.withColumnRenamed("at", "_at").join(at_lines.hint("shuffle_hash"), "_row")
+    near = docs.join(at_lines.hint("shuffle_hash"), "_row")
     runs = near.mapInArrow(runs_around, schema).withColumn("again", F.col("again") | earlier).where("again")
     later = runs.groupBy("_row").agg(F.collect_set("at").alias("_runs")).hint("shuffle_hash")
 
-    columns = [c for c in docs.columns if c != "_row"]
-    text_at = columns.index("text")
+    text_at = plain.index("text")
 
     def delete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = batch.column(text_at).to_pylist(), [0] * len(batch)
-            runs = batch.column(len(columns))
+            runs = batch.column(len(plain))
             for i in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)).tolist():
                 texts[i], removed[i] = without_runs(texts[i], runs[i].values.to_numpy(), run)
-            arrays = batch.columns[: len(columns)]
+            arrays = batch.columns[: len(plain)]
             arrays[text_at] = pa.array(texts, arrays[text_at].type)
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(removed, pa.int64())], schema.names)
 
-    schema = docs.select(*[F.col(f"`{c}`") for c in columns], F.lit(0).cast("bigint").alias("n_removed")).schema
-    return docs.join(later, "_row", "left").select(*[F.col(f"`{c}`") for c in columns], "_runs").mapInArrow(delete, schema)
+    schema = docs.select(*plain, F.lit(0).cast("bigint").alias("n_removed")).schema
+    return docs.join(later, "_row", "left").select(*plain, "_runs").mapInArrow(delete, schema).toDF(*names, "n_removed")
 
 
 def text_ranges(batches: Iterable[pa.RecordBatch], most: int = 8_000_000) -> Iterator[pa.RecordBatch]:
