@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.encoding import by_bytes
 from shelfwise.llm.words import Words, runs_of
 
-#: Items in one index; more are searched one index after another.
-ITEMS = 500
+#: Items that share the largest score of each term.
 BLOCK = 8
 #: An item's share of its own BM25 score that a passage must reach.
 THRESHOLD = 0.5
@@ -47,6 +46,20 @@ def question_and_answer(text: str, start: np.ndarray, end: np.ndarray) -> tuple[
     return slice(0, half), slice(half, None)
 
 
+class Postings:
+    """Where each term occurs, and its score there."""
+
+    def __init__(self, term: np.ndarray, place: np.ndarray, score: np.ndarray, n_terms: int, n_places: int):
+        self.first = np.searchsorted(term, np.arange(n_terms + 1))
+        self.place, self.score, self.n_places = place.astype(np.int32), score.astype(np.float32), n_places
+
+    def sums(self, terms: np.ndarray) -> np.ndarray:
+        """The summed scores of ``terms`` at each place."""
+        n = self.first[terms + 1] - self.first[terms]
+        at = np.arange(n.sum()) + np.repeat(self.first[terms] - (np.cumsum(n) - n), n)
+        return np.bincount(self.place[at], self.score[at], self.n_places)
+
+
 class ItemIndex:
     """An inverted index of (item_id, text) pairs, with the block maxima of each term."""
 
@@ -54,17 +67,20 @@ class ItemIndex:
         items = sorted(items, key=lambda x: len(x[1].split()))  # items of a block are alike in length
         words = Words(pa.array([t for _, t in items], pa.string()))
         size = np.diff(words.first)
-        self.ids, self.span = [i for i, _ in items], max(64, int(size.max()))
+        self.ids, self.span = [i for i, _ in items], int(size.max(initial=64))
         hashes = words.hashes()
         self.terms, term = np.unique(hashes, return_inverse=True)
-        counts = np.zeros((len(self.terms), len(items)), np.float32)
-        np.add.at(counts, (term, np.repeat(np.arange(len(items)), size)), 1)
-        having = (counts > 0).sum(axis=1)
+        # A posting is a term and an item that has it; they lie by term, then by item.
+        posting, count = np.unique(term * len(items) + np.repeat(np.arange(len(items)), size), return_counts=True)
+        term, item = np.divmod(posting, len(items))
+        having = np.bincount(term, minlength=len(self.terms))
         idf = np.log1p((len(items) - having + 0.5) / (having + 0.5))
-        score = idf[:, None] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * size / size.mean()))
-        self.share = (score / np.maximum(score.sum(axis=0), 1e-9)).astype(np.float32)  # of the item's own score
-        self.blocks = np.maximum.reduceat(self.share, np.arange(0, len(items), BLOCK), axis=1)
-        self.most = self.share.max(axis=1)
+        score = idf[term] * count * (K1 + 1) / (count + K1 * (1 - B + B * size * len(items) / max(size.sum(), 1))[item])
+        share = score / np.bincount(item, score, len(items))[item]  # of the item's own score
+        self.postings = Postings(term, item, share, len(self.terms), len(items))
+        new = np.flatnonzero(np.diff(term * len(items) + item // BLOCK, prepend=-1))
+        self.blocks = Postings(term[new], item[new] // BLOCK, np.maximum.reduceat(share, new), len(self.terms), -(-len(items) // BLOCK))
+        self.most = np.maximum.reduceat(share, self.postings.first[:-1])
         parts = []
         for (_, text), at, a, b in zip(items, words.offsets, words.first, words.first[1:], strict=False):
             parts.append([hashes[a:b][p] for p in question_and_answer(text, words.start[a:b] - at, words.end[a:b] - at)])
@@ -74,7 +90,7 @@ class ItemIndex:
         """Text number, item_id, BM25 share, question and answer overlap of each item that a text holds."""
         words = Words(column)
         hashes = words.hashes()
-        if not len(hashes):
+        if not len(hashes) or not len(self.terms):
             return [], [], [], [], []
         term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         known = self.terms[term] == hashes
@@ -90,10 +106,10 @@ class ItemIndex:
         for p in open_.tolist():
             a, b = begin[p], min(begin[p] + 4 * strip, words.first[text[p] + 1])
             own = np.unique(term[a:b][known[a:b]])
-            for block in np.flatnonzero(self.blocks[own].sum(axis=0) >= THRESHOLD).tolist():
-                scores = self.share[own, BLOCK * block : BLOCK * (block + 1)].sum(axis=0)
+            if (self.blocks.sums(own) >= THRESHOLD).any():
+                scores = self.postings.sums(own)
                 for item in np.flatnonzero(scores >= THRESHOLD).tolist():
-                    key = int(text[p]), BLOCK * block + item
+                    key = int(text[p]), item
                     found[key] = max(found.get(key, 0.0), float(scores[item]))
         out = []
         for (doc, item), score in found.items():
@@ -112,14 +128,15 @@ def _passages(strips: np.ndarray, ends: np.ndarray, text: np.ndarray) -> np.ndar
     return total[np.minimum(at + 4, ends[text])] - total[at] + 1e-6  # against rounding
 
 
-def item_indexes(items: DataFrame) -> list[ItemIndex]:
-    """Indexes of all rows of ``items`` (item_id, text) with a word, ``ITEMS`` at most in each.
+def item_index(items: DataFrame) -> ItemIndex:
+    """The index of all rows of ``items`` (item_id, text) with a word.
 
     A test collection is a list of questions that people wrote, and small
-    beside the texts it is searched in; it is read to the driver.
+    beside the texts it is searched in.  It is read to the driver, and its
+    postings go to every worker: about eight bytes for each different word of an item.
     """
-    rows = [(i, t) for i, t in items.select("item_id", "text").where(r"text rlike '[^\\x20\\x09-\\x0D]'").orderBy("item_id", "text").toLocalIterator()]
-    return [ItemIndex(rows[a : a + ITEMS]) for a in range(0, len(rows), ITEMS)]
+    rows = items.select("item_id", "text").where(r"text rlike '[^\\x20\\x09-\\x0D]'").orderBy("item_id", "text")
+    return ItemIndex([(i, t) for i, t in rows.toLocalIterator()])
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -130,17 +147,16 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     of their word shingles that the text repeats).  Null and empty texts hold
     nothing; repeated rows and items each give their own rows.
     """
-    indexes = item_indexes(items)
+    index = item_index(items)
     doc, item = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in by_bytes(batch.column("text"), 1_000_000):
                 part = batch.slice(a, b - a)
-                for index in indexes:
-                    rows, ids, *scores = index.search(part.column("text"))
-                    if rows:
-                        yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), pa.array(ids), *map(pa.array, scores)], names)
+                rows, ids, *scores = index.search(part.column("text"))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows)), pa.array(ids), *map(pa.array, scores)], names)
 
     names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
     return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {doc}, item_id {item}, score double, question_overlap double, answer_overlap double")
@@ -148,7 +164,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose texts hold no item of ``items``, with all their columns."""
-    indexes = item_indexes(items)
+    index = item_index(items)
     place = docs.columns.index("text")
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +172,7 @@ def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
             for a, b in by_bytes(batch.column(place), 1_000_000):
                 part = batch.slice(a, b - a)
                 clean = np.ones(b - a, bool)
-                for index in indexes:
-                    clean[index.search(part.column(place))[0]] = False
+                clean[index.search(part.column(place))[0]] = False
                 yield part.filter(pa.array(clean))
 
     return docs.mapInArrow(keep, docs.schema)

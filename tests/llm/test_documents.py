@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import known_languages
 from shelfwise.llm.components import linked_groups
-from shelfwise.llm.decontaminate import find_items, without_items
+from shelfwise.llm.decontaminate import BLOCK, THRESHOLD, ItemIndex, find_items, without_items
 from shelfwise.llm.languages import identify_languages, learn_languages
 from shelfwise.llm.minhash import edited, fingerprint_documents, signatures
 from shelfwise.llm.personal_data import find_personal_data, listed
@@ -94,6 +94,13 @@ def test_repeated_runs(spark):
     assert got == want
 
 
+def test_repeated_runs_leave_columns_of_any_name(spark):
+    rows = [(1, PASSAGE, 1, 2, 3, 4, 5), (2, PASSAGE + " z", 6, 7, 8, 9, 10)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, at int, _at int, _row int, _runs int, `a.b` int")
+    got = sorted(map(tuple, remove_repeated_runs(docs, run=50).collect()))
+    assert got == [(*rows[0], 0), (2, "z", *rows[1][2:], 60)]
+
+
 def test_benchmark_items(spark):
     items = [(i, words(n)) for i, n in enumerate([12, 25, 40, 70, 200])] + [(9, None), (10, " ")]
     rows = ROWS + [(1000 + i, f"{words(50)} {t} {words(20)}") for i, t in items[:5]] + [(2000, " ".join(items[2][1].split()[:15]))]
@@ -116,6 +123,34 @@ def test_benchmark_items_with_other_white_space(spark):
     assert {r.doc_id for r in without_items(table(spark, rows), bench).collect()} == {104, 108}
 
 
+def test_item_search_matches_brute_force():
+    """All items whose BM25 score for some passage reaches half of that for their own text, and that the text repeats."""
+    items = [(i, words(RNG.randint(3, 60))) for i in range(12 * BLOCK + 3)]
+    split = {i: t.split() for i, t in items}
+    mean = sum(map(len, split.values())) / len(split)
+    having = {w: sum(w in t for t in split.values()) for w in VOCABULARY}
+
+    def score(i: int, passage: set[str]) -> float:
+        own = split[i]
+        terms = {w: own.count(w) for w in set(own) & passage}
+        idf = {w: np.log1p((len(items) - having[w] + 0.5) / (having[w] + 0.5)) for w in terms}
+        return sum(idf[w] * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * len(own) / mean)) for w, n in terms.items())
+
+    texts = [" ".join([words(RNG.randint(0, 90)), *(t for _, t in RNG.sample(items, RNG.randint(0, 3))), words(RNG.randint(0, 90))]) for _ in range(60)]
+    index = ItemIndex(items)
+    got = {(text, i): (s, min(q, a)) for text, i, s, q, a in zip(*index.search(pa.array([*texts, None, ""])), strict=True)}
+    strip, want = -(-index.span // 4), {}
+    for at, text in enumerate(map(str.split, texts)):
+        passages = [set(text[a : a + 4 * strip]) for a in range(0, len(text), strip)]
+        for i, own in split.items():
+            best = max(score(i, p) for p in passages) / score(i, set(own))
+            if best >= THRESHOLD and f" {' '.join(own)} " in f" {' '.join(text)} ":
+                want[at, i] = pytest.approx(best, abs=1e-5)
+    assert {k: s for k, (s, _) in got.items() if k in want} == want
+    assert all(overlap >= 0.5 for _, overlap in got.values())
+    assert len(want) > 60 and len(got) < 1.1 * len(want)
+
+
 def test_languages(spark):
     # Two made-up languages, and texts that hold both.
     one, two = (["".join(RNG.choices(s, k=RNG.randint(2, 6))) for _ in range(80)] for s in ("abcde", "vwxyz"))
