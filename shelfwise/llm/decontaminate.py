@@ -23,6 +23,8 @@ from shelfwise.llm.words import Words, runs_of
 
 #: Items that share the largest score of each term.
 BLOCK = 8
+#: Scores of terms in blocks that are added up at once.
+SCORES = 2_000_000
 #: An item's share of its own BM25 score that a passage must reach.
 THRESHOLD = 0.5
 #: Share of an item's word shingles that the text must repeat, in all and in question and answer each.
@@ -53,11 +55,16 @@ class Postings:
         self.first = np.searchsorted(term, np.arange(n_terms + 1))
         self.place, self.score, self.n_places = place.astype(np.int32), score.astype(np.float32), n_places
 
-    def sums(self, terms: np.ndarray) -> np.ndarray:
-        """The summed scores of ``terms`` at each place."""
+    def sums(self, terms: np.ndarray, row: np.ndarray, n_rows: int) -> np.ndarray:
+        """For each of ``n_rows`` sets of terms (``row`` says whose each one is), the summed scores at every place."""
         n = self.first[terms + 1] - self.first[terms]
-        at = np.arange(n.sum()) + np.repeat(self.first[terms] - (np.cumsum(n) - n), n)
-        return np.bincount(self.place[at], self.score[at], self.n_places)
+        at = _ranges(self.first[terms], n)
+        return np.bincount(np.repeat(row, n) * self.n_places + self.place[at], self.score[at], n_rows * self.n_places).reshape(n_rows, -1)
+
+
+def _ranges(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """``n`` numbers from each of ``first`` on."""
+    return np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
 
 
 class ItemIndex:
@@ -103,14 +110,17 @@ class ItemIndex:
         most = np.add.reduceat(np.where(known, self.most[term], 0), begin)
         open_ = np.flatnonzero(_passages(most, ends, text) >= THRESHOLD)
         found: dict[tuple, float] = {}
-        for p in open_.tolist():
-            a, b = begin[p], min(begin[p] + 4 * strip, words.first[text[p] + 1])
-            own = np.unique(term[a:b][known[a:b]])
-            if (self.blocks.sums(own) >= THRESHOLD).any():
-                scores = self.postings.sums(own)
-                for item in np.flatnonzero(scores >= THRESHOLD).tolist():
-                    key = int(text[p]), item
-                    found[key] = max(found.get(key, 0.0), float(scores[item]))
+        size = max(1, SCORES // (self.blocks.n_places * self.span))
+        for some in (open_[a : a + size] for a in range(0, len(open_), size)):
+            n = np.minimum(begin[some] + 4 * strip, words.first[text[some] + 1]) - begin[some]
+            at, row = _ranges(begin[some], n), np.repeat(np.arange(len(some)), n)
+            row, own = np.divmod(np.unique((row * len(self.terms) + term[at])[known[at]]), len(self.terms))
+            near = (self.blocks.sums(own, row, len(some)) >= THRESHOLD).any(axis=1)[row]
+            if near.any():
+                scores = self.postings.sums(own[near], row[near], len(some))
+                for p, item in np.argwhere(scores >= THRESHOLD).tolist():
+                    key = int(text[some[p]]), item
+                    found[key] = max(found.get(key, 0.0), float(scores[p, item]))
         out = []
         for (doc, item), score in found.items():
             own = hashes[words.first[doc] : words.first[doc + 1]]
