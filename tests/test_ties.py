@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import als as A
 from shelfwise.operators import knn as N
+from shelfwise.operators import top_scores as T
 
 
 class Factors:
@@ -79,3 +80,17 @@ def test_raters_who_share_no_book_are_never_paired(spark):
         best += [(*pair, v, n) for n, (_, v) in enumerate(first, 1)]
     assert max(map(len, train.values())) > sum(map(len, train.values())) ** 0.5
     assert sorted(tuple(r)[:4] for r in N.top_neighbours(split, 5, 8, first_wave=6).collect()) == sorted(best)
+
+
+@pytest.mark.parametrize("longest", [4, 30, 1000])
+def test_lists_need_only_vectors_long_enough(spark, monkeypatch, longest):
+    for name, value in {"LONGEST": longest, "BLOCK_READERS": 20, "BLOCK_BOOKS": 50}.items():
+        monkeypatch.setattr(T, name, value)
+    rng = np.random.default_rng(2)  # small whole numbers, so many scores are equal
+    users, books = (rng.integers(0, 4, (n, 3)).astype(float) * (rng.random((n, 3)) < 0.6) for n in (60, 200))
+    model = Factors(spark, users.tolist(), books.tolist())
+    model.recommendForAllUsers = None  # scores every reader with every book
+    names = [f"b{i:03d}" for i in rng.permutation(200)]
+    ids = [("user", f"u{i}", i) for i in range(60)] + [("item", n, i) for i, n in enumerate(names)]
+    got = {r[0]: [tuple(e) for e in r[1]] for r in A.recommend(model, spark.createDataFrame(ids, "kind string, id string, idx int"), 7).collect()}
+    assert got == {f"u{u}": sorted(zip(names, map(float, s), strict=True), key=lambda x: (-x[1], x[0]))[:7] for u, s in enumerate(model.scores)}
