@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IPv4 addresses, payment cards and phone numbers
 that pass the checks of their kind.  Wider patterns then propose further spans.
 Gradient-boosted trees learn from the first what such data look like, without
 being told what the checks test, and score the proposals by their format and
-surroundings.  Proposals above a threshold set on held-out rows are added.
+surroundings.  One half of the texts teaches them, the other sets the threshold
+above which proposals are added.
 
 All work on texts is done by Spark's own functions.
 """
@@ -34,8 +35,8 @@ KINDS = ("email", "ip", "card", "phone")
 NEAR_EMAIL = r"(?<![^\s<>()\[\],;:|])[^\s<>()\[\],;:|@]++\s?(?:@|\(at\)|\[at\])\s?[^\s<>()\[\],;:|@]++"
 NEAR_NUMBER = r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+(?![A-Za-z])"
 
-#: Proposals that the trees learn from, at most; half of them set the threshold.
-SAMPLE = 20_000
+#: Decimal places of the scores that are compared with the threshold.
+DIGITS = 4
 #: Share of the accepted held-out proposals that must be personal data.
 PRECISION = 0.95
 FEATURES = ("n_chars", "n_digits", "n_letters", "n_marks", "n_groups", "longest_group", "bracket", "at_sign", "mark_before", "letter_before", "mark_after")
@@ -143,19 +144,18 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 def _accepted(near: DataFrame) -> DataFrame | None:
     """The proposals beside checked spans that the trees accept; None if there is nothing to learn from."""
-    sample = near.orderBy(F.xxhash64("row", "start"), "row", "start").limit(SAMPLE).withColumn("half", F.pmod(F.xxhash64("row"), F.lit(2)))
-    sample = stored(sample.select("half", "label", "features").coalesce(1), "examples")
-    learn, test = sample.where("half = 0"), sample.where("half = 1")
+    examples = stored(near.select(F.pmod(F.xxhash64("row"), F.lit(2)).alias("half"), "label", "features"), "examples")
+    learn, test = examples.where("half = 0"), examples.where("half = 1")
     if learn.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=7, cacheNodeIds=False).fit(learn)
-    score = vector_to_array("probability")[1]
-    graded = sorted(((r[0], r[1]) for r in model.transform(test).select(score, "label").collect()), reverse=True)  # SAMPLE rows at most
-    threshold, right = None, 0.0
-    for n, (p, label) in enumerate(graded, 1):
-        right += label
-        if right / n >= PRECISION and (n == len(graded) or graded[n][0] < p):
-            threshold = p
+    score = F.round(vector_to_array("probability")[1], DIGITS)
+    grades = model.transform(test).groupBy(score.alias("score")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("right"))
+    threshold, n, right = None, 0, 0.0
+    for grade in sorted(grades.collect(), reverse=True):  # one row for each rounded score
+        n, right = n + grade["n"], right + grade["right"]
+        if right / n >= PRECISION:
+            threshold = grade["score"]
     if threshold is None:
         return None
     return model.transform(near.where("label = 0")).where(score >= threshold)
