@@ -1,8 +1,9 @@
 """Books that the same readers read.
 
-Pairing the books of one reader is quadratic in their number, so the books of
-a reader with very many are cut into blocks, and every two blocks meet under a
-key of their own.  Counts are added up before they are shuffled.
+Pairing the books of one reader is quadratic in their number, and shuffling the
+pairs would cost far more than the ratings.  So the books are dealt to parts, and
+a reader's list goes once to each part that holds any of their books.  All pairs
+of a book are made and counted in its part, and never leave it.
 """
 
 from __future__ import annotations
@@ -10,29 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.positions import with_positions
 from shelfwise.operators.ratings import ITEM, USER
 
-#: Books of a reader that share a key; a task pairs at most this many with as many others.
-BLOCK_BOOKS = 512
+#: Parts that the books are dealt to; each is counted by a task of its own.
+PARTS = 1024
 
 
-def common_readers(left: DataFrame, right: DataFrame, met: Column, block: int = BLOCK_BOOKS) -> DataFrame:
-    """a, b and n_common: the readers of both, for books a of ``left`` and b of ``right`` with ``met`` and such a reader.
+def _part(book: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(book), F.lit(parts)).cast("int").alias("part")
 
-    Both tables have one row for each reader and book.
+
+def common_readers(left: DataFrame, right: DataFrame, met: Column, parts: int = PARTS) -> DataFrame:
+    """Each row of ``left`` with each of ``right`` that has a common reader and ``met``, and n_common, the number of those readers.
+
+    Both tables have one row for each reader and book: the reader, the book's
+    number and what else is known of the book.  The result is partitioned by
+    ``part``, which follows from the left book.
     """
-    n = lambda rows, name: rows.groupBy(USER).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias(name))
-    sizes = n(left, "n_i").join(n(right, "n_j"), USER)
-    own = lambda name: F.pmod(F.xxhash64(ITEM), F.col(name)).cast("int")
-    every = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    a = left.join(sizes, USER).select(USER, own("n_i").alias("i"), every("n_j").alias("j"), F.col(ITEM).alias("a"))
-    b = right.join(sizes, USER).select(USER, every("n_i").alias("i"), own("n_j").alias("j"), F.col(ITEM).alias("b"))
-    return a.join(b, [USER, "i", "j"]).where(met).groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_common"))
+    a, b = ([c for c in rows.columns if c != USER] for rows in (left, right))
+    part = _part(a[0], parts)
+    mine = left.groupBy(USER, part).agg(*[F.collect_list(c).alias(c) for c in a])
+    theirs = right.groupBy(USER).agg(*[F.collect_list(c).alias(c) for c in b])
+    lists = mine.join(theirs, USER).repartitionById(parts, F.col("part"))
+    rows = lists.select("part", F.inline(F.arrays_zip(*a)), *b).select("part", *a, F.inline(F.arrays_zip(*b)))
+    return rows.where(met).groupBy("part", *a, *b).agg(F.count(F.lit(1)).alias("n_common"))
 
 
-def reader_counts(pairs: DataFrame, book: str, name: str) -> DataFrame:
-    """The number of readers of each book, under the given column names."""
-    return pairs.groupBy(F.col(ITEM).alias(book)).agg(F.count(F.lit(1)).alias(name))
+def numbered_books(pairs: DataFrame) -> DataFrame:
+    """asin, pos and n of every book: a number in the order of the ids, which stands for it while pairs are counted, and its readers."""
+    placed, _ = with_positions(pairs.groupBy(ITEM).agg(F.count(F.lit(1)).cast("int").alias("n")), [F.col(ITEM)])
+    return placed.select(ITEM, F.col("pos").cast("int").alias("pos"), "n")
 
 
 def association(both: Column, a: Column, b: Column, readers: int) -> Column:
@@ -57,16 +66,18 @@ def also_read(pairs: DataFrame, k: int = 10) -> DataFrame:
     scores go to the smaller id.  ``pairs`` has one row for each reader and book
     and should be a written table, as it is read several times.
     """
-    pairs = pairs.select(USER, ITEM)
     readers = pairs.select(USER).distinct().count()
-    counted = common_readers(pairs, pairs, F.col("a") < F.col("b"))
-    counted = counted.join(reader_counts(pairs, "a", "n_a"), "a").join(reader_counts(pairs, "b", "n_b"), "b")
-    tied = counted.where(F.col("n_common") * readers > F.col("n_a") * F.col("n_b"))
-    score = association(F.col("n_common"), F.least("n_a", "n_b"), F.greatest("n_a", "n_b"), readers)  # the same digits for equal links
-    sides = F.array(*[F.struct(F.col(x).alias(ITEM), F.col(y).alias("neighbour")) for x, y in (("a", "b"), ("b", "a"))])
-    rows = tied.select(F.explode(sides).alias("side"), "n_common", score.alias("score")).select("side.*", "n_common", "score")
-    place = F.row_number().over(Window.partitionBy(ITEM).orderBy(F.desc("score"), "neighbour"))
-    return rows.withColumn("rank", place).where(F.col("rank") <= k).select(ITEM, "neighbour", "rank", "n_common", "score")
+    books = numbered_books(pairs)
+    numbered = pairs.select(USER, ITEM).join(books, ITEM)
+    side = lambda x: numbered.select(USER, F.col("pos").alias(x), F.col("n").alias(f"n_{x}"))
+    counted = common_readers(side("a"), side("b"), F.col("a") != F.col("b"))
+    n_a, n_b = F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint")
+    tied = counted.where(F.col("n_common") * readers > n_a * n_b)
+    score = association(F.col("n_common"), F.least(n_a, n_b), F.greatest(n_a, n_b), readers)  # the same digits for equal links
+    place = F.row_number().over(Window.partitionBy("part", "a").orderBy(F.desc("score"), "b"))
+    best = tied.withColumn("score", score).withColumn("rank", place).where(F.col("rank") <= k)
+    name = lambda x, column: books.select(F.col("pos").alias(x), F.col(ITEM).alias(column))
+    return best.join(name("a", ITEM), "a").join(name("b", "neighbour"), "b").select(ITEM, "neighbour", "rank", "n_common", "score")
 
 
 def list_reasons(listed: DataFrame, pairs: DataFrame, least: float = 3.5) -> DataFrame:
@@ -77,11 +88,20 @@ def list_reasons(listed: DataFrame, pairs: DataFrame, least: float = 3.5) -> Dat
     shares go to more common readers, then to the smaller id.  Without a common
     reader the last three are null.  Both tables are read several times.
     """
-    liked = pairs.where(F.col("rating") >= least).join(listed.select(USER).distinct(), USER, "left_semi").select(USER, F.col(ITEM).alias("reason"))
-    books = lambda rows, name: pairs.select(USER, ITEM).join(rows.select(F.col(name).alias(ITEM)).distinct(), ITEM, "left_semi")
-    counted = common_readers(books(liked, "reason"), books(listed, "productID"), F.col("a") != F.col("b"))
-    counted = counted.join(reader_counts(pairs, "a", "n_a"), "a").select(F.col("a").alias("reason"), F.col("b").alias("productID"), "n_common", (F.col("n_common") / F.col("n_a")).alias("share"))
-    found = listed.join(liked, USER).join(counted, ["reason", "productID"])
-    best = found.groupBy(USER, "position").agg(F.min(F.struct(-F.col("share"), -F.col("n_common"), "reason")).alias("best"))
-    rows = listed.join(best.select(USER, "position", "best.*").toDF(USER, "position", "share", "n_common", "reason"), [USER, "position"], "left")
+    books = numbered_books(pairs)
+    numbered = pairs.join(books, ITEM).select(USER, F.col("pos").alias("a"), F.col("n").alias("n_a"), "rating")
+    wanted = listed.join(books.select(F.col(ITEM).alias("productID"), F.col("pos").alias("b")), "productID").select(USER, "b").distinct()
+    liked = numbered.where(F.col("rating") >= least).join(wanted.select(USER).distinct(), USER, "left_semi").select(USER, "a")
+    known = lambda rows, x: numbered.withColumnRenamed("a", x).join(rows.select(x).distinct(), x, "left_semi")
+    counted = common_readers(known(liked, "a").select(USER, "a", "n_a"), known(wanted, "b").select(USER, "b"), F.col("a") != F.col("b"))
+    # The questions go to the parts as well, so the counts stay where they are.
+    asked = liked.groupBy(USER, _part("a", PARTS)).agg(F.collect_list("a").alias("a")).join(wanted.groupBy(USER).agg(F.collect_list("b").alias("b")), USER)
+    asked = asked.repartitionById(PARTS, F.col("part")).select("part", USER, F.explode("a").alias("a"), "b").select("part", USER, "a", F.explode("b").alias("b"))
+    both = counted.unionByName(asked, allowMissingColumns=True).groupBy("part", "a", "b")
+    found = both.agg(F.max("n_common").alias("n_common"), F.max("n_a").alias("n_a"), F.collect_list(USER).alias(USER)).where("n_common > 0")
+    found = found.select(F.explode(USER).alias(USER), "b", (-F.col("n_common") / F.col("n_a")).alias("share"), (-F.col("n_common")).alias("n_common"), "a")
+    best = found.groupBy(USER, "b").agg(F.min(F.struct("share", "n_common", "a")).alias("best")).select(USER, "b", "best.*")
+    name = lambda x, column: books.select(F.col("pos").alias(x), F.col(ITEM).alias(column))
+    best = best.join(name("a", "reason"), "a").join(name("b", "productID"), "b")
+    rows = listed.join(best, [USER, "productID"], "left")
     return rows.select(USER, "position", "productID", "reason", (-F.col("n_common")).alias("n_common"), (-F.col("share")).alias("share"))

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.operators import co_reading
 from shelfwise.operators.fairness import fair_levels
@@ -80,3 +81,11 @@ def test_reasons_are_liked_books_with_common_readers(spark):
         want.append((u, i, b, c, both and -both, share and -share))
     rows = spark.createDataFrame(listed, "reviewerID string, position int, productID string")
     assert sorted(map(tuple, co_reading.list_reasons(rows, table(spark, rated)).collect())) == sorted(want)
+
+
+def test_pairs_of_books_are_counted_without_a_shuffle(spark):
+    rows = table(spark, made_up_ratings())
+    side = lambda x: rows.selectExpr("reviewerID", f"hash(asin) AS {x}")
+    counted = co_reading.common_readers(side("a"), side("b"), F.col("a") != F.col("b"), 4)
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" in plan and "Exchange" not in plan[:plan.index("Generate")]
