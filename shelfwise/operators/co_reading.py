@@ -18,8 +18,19 @@ from shelfwise.operators.ratings import ITEM, USER
 PARTS = 1024
 
 
-def _part(book: str, parts: int) -> Column:
-    return F.pmod(F.xxhash64(book), F.lit(parts)).cast("int").alias("part")
+def _dealt(left: DataFrame, right: DataFrame, parts: int) -> DataFrame:
+    """Each reader's books of ``left`` in one part, and all theirs of ``right``, as a row of lists."""
+    a, b = ([c for c in rows.columns if c != USER] for rows in (left, right))
+    part = F.pmod(F.xxhash64(a[0]), F.lit(parts)).cast("int").alias("part")
+    mine = left.groupBy(USER, part).agg(*[F.collect_list(c).alias(c) for c in a])
+    return mine.join(right.groupBy(USER).agg(*[F.collect_list(c).alias(c) for c in b]), USER)
+
+
+def _paired(lists: DataFrame, a: list[str], b: list[str], parts: int) -> DataFrame:
+    """Every two books of each row of ``lists``, made in the task of its part."""
+    rest = [c for c in lists.columns if c not in (*a, *b)]
+    rows = lists.repartitionById(parts, F.col("part")).select(*rest, F.inline(F.arrays_zip(*a)), *b)
+    return rows.select(*rest, *a, F.inline(F.arrays_zip(*b)))
 
 
 def common_readers(left: DataFrame, right: DataFrame, met: Column, parts: int = PARTS) -> DataFrame:
@@ -30,11 +41,7 @@ def common_readers(left: DataFrame, right: DataFrame, met: Column, parts: int =
     ``part``, which follows from the left book.
     """
     a, b = ([c for c in rows.columns if c != USER] for rows in (left, right))
-    part = _part(a[0], parts)
-    mine = left.groupBy(USER, part).agg(*[F.collect_list(c).alias(c) for c in a])
-    theirs = right.groupBy(USER).agg(*[F.collect_list(c).alias(c) for c in b])
-    lists = mine.join(theirs, USER).repartitionById(parts, F.col("part"))
-    rows = lists.select("part", F.inline(F.arrays_zip(*a)), *b).select("part", *a, F.inline(F.arrays_zip(*b)))
+    rows = _paired(_dealt(left, right, parts).drop(USER), a, b, parts)
     return rows.where(met).groupBy("part", *a, *b).agg(F.count(F.lit(1)).alias("n_common"))
 
 
@@ -91,15 +98,15 @@ def list_reasons(listed: DataFrame, pairs: DataFrame, least: float = 3.5) -> Dat
     books = numbered_books(pairs)
     numbered = pairs.join(books, ITEM).select(USER, F.col("pos").alias("a"), F.col("n").alias("n_a"), "rating")
     wanted = listed.join(books.select(F.col(ITEM).alias("productID"), F.col("pos").alias("b")), "productID").select(USER, "b").distinct()
-    liked = numbered.where(F.col("rating") >= least).join(wanted.select(USER).distinct(), USER, "left_semi").select(USER, "a")
+    liked = numbered.where(F.col("rating") >= least).join(wanted.select(USER).distinct(), USER, "left_semi").select(USER, "a", "n_a")
     known = lambda rows, x: numbered.withColumnRenamed("a", x).join(rows.select(x).distinct(), x, "left_semi")
-    counted = common_readers(known(liked, "a").select(USER, "a", "n_a"), known(wanted, "b").select(USER, "b"), F.col("a") != F.col("b"))
-    # The questions go to the parts as well, so the counts stay where they are.
-    asked = liked.groupBy(USER, _part("a", PARTS)).agg(F.collect_list("a").alias("a")).join(wanted.groupBy(USER).agg(F.collect_list("b").alias("b")), USER)
-    asked = asked.repartitionById(PARTS, F.col("part")).select("part", USER, F.explode("a").alias("a"), "b").select("part", USER, "a", F.explode("b").alias("b"))
-    both = counted.unionByName(asked, allowMissingColumns=True).groupBy("part", "a", "b")
-    found = both.agg(F.max("n_common").alias("n_common"), F.max("n_a").alias("n_a"), F.collect_list(USER).alias(USER)).where("n_common > 0")
-    found = found.select(F.explode(USER).alias(USER), "b", (-F.col("n_common") / F.col("n_a")).alias("share"), (-F.col("n_common")).alias("n_common"), "a")
+    read = _dealt(known(liked, "a").select(USER, "a", "n_a"), known(wanted, "b").select(USER, "b"), PARTS)
+    # Who asks for a pair of books goes to its part as well, so the counts stay where they are.
+    lists = read.withColumn(USER, F.lit(None).cast("string")).unionByName(_dealt(liked, wanted, PARTS))
+    rows = _paired(lists, ["a", "n_a"], ["b"], PARTS).where("a != b").groupBy("part", "a", "n_a", "b", USER).agg(F.count(F.lit(1)).alias("n"))
+    n_common = F.sum(F.when(F.col(USER).isNull(), F.col("n"))).over(Window.partitionBy("part", "a", "b"))
+    found = rows.withColumn("n_common", n_common).where(F.col(USER).isNotNull() & (F.col("n_common") > 0))
+    found = found.select(USER, "b", (-F.col("n_common") / F.col("n_a")).alias("share"), (-F.col("n_common")).alias("n_common"), "a")
     best = found.groupBy(USER, "b").agg(F.min(F.struct("share", "n_common", "a")).alias("best")).select(USER, "b", "best.*")
     name = lambda x, column: books.select(F.col("pos").alias(x), F.col(ITEM).alias(column))
     best = best.join(name("a", "reason"), "a").join(name("b", "productID"), "b")
