@@ -94,3 +94,24 @@ def test_lists_need_only_vectors_long_enough(spark, monkeypatch, longest):
     ids = [("user", f"u{i}", i) for i in range(60)] + [("item", n, i) for i, n in enumerate(names)]
     got = {r[0]: [tuple(e) for e in r[1]] for r in A.recommend(model, spark.createDataFrame(ids, "kind string, id string, idx int"), 7).collect()}
     assert got == {f"u{u}": sorted(zip(names, map(float, s), strict=True), key=lambda x: (-x[1], x[0]))[:7] for u, s in enumerate(model.scores)}
+
+
+def test_readers_who_need_more_books_than_others_get_them(spark, monkeypatch):
+    for name, value in {"LONGEST": 10, "BLOCK_READERS": 5, "BLOCK_BOOKS": 10, "TILE_BOOKS": 4}.items():
+        monkeypatch.setattr(T, name, value)
+    # One direction points away from all long vectors; only its one reader needs the short ones.
+    users = [(i, [1.0, 0.0]) for i in range(40)] + [(40, [0.0, 1.0])]
+    vectors = [[100.0 - i, 0.0] for i in range(60)] + [[0.0, 2.0 - i / 50] for i in range(40)]
+    readers = spark.createDataFrame(users, "id int, features array<float>")
+    books = spark.createDataFrame([(f"b{i:03d}", v) for i, v in enumerate(vectors)], "productID string, features array<float>")
+    lists = T.top_scores(readers, books, 3)
+    assert {r["id"]: [e["productID"] for e in r["recommendations"]] for r in lists.collect()} == {
+        i: ["b060", "b061", "b062"] if i == 40 else ["b000", "b001", "b002"] for i in range(41)}
+
+
+def test_greatest_products_above_what_a_reader_has(monkeypatch):
+    monkeypatch.setattr(T, "TILE_BOOKS", 2)
+    f = np.array([[9, 0], [8, 0], [7, 0], [1, 0], [0.5, 0]], np.float32)
+    x, place = np.array([[1, 0], [2, 0]], np.float32), np.arange(5)
+    (row, column, score), = T._greater(x, f, 2, np.array([8, 2], np.float32), place)
+    assert list(zip(row.tolist(), column.tolist(), score.tolist())) == [(1, 0, 18.0), (1, 1, 16.0), (0, 0, 9.0), (0, 1, 8.0)]
