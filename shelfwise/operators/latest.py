@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.sources.batch_tables import KeyedTable
+from shelfwise.sources.batch_tables import BUCKET, KeyedTable
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -24,8 +24,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
 
 def merge_latest(current: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """The table after merging ``batch`` into ``current``."""
-    return latest_per_key(current.unionByName(batch), keys, order)
+    """The table after merging ``batch`` into ``current``.
+
+    Rows of a keyed table are shuffled once, by bucket, which also brings equal keys together.
+    """
+    both = current.unionByName(batch)
+    if BUCKET in both.columns:
+        return latest_per_key(both.repartition(BUCKET), [BUCKET, *keys], order)
+    return latest_per_key(both, keys, order)
 
 
 def upsert_in_batches(batches: list[DataFrame], root: str, keys: list[str], order: list[str]) -> DataFrame:

@@ -39,6 +39,10 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: tupl
     return done[batch_id]
 
 
+#: Column of a row's place in a keyed table: a number that follows from its key.
+BUCKET = "bucket"
+
+
 class KeyedTable:
     """One row for each key, in buckets of keys, so that a small batch rewrites few files.
 
@@ -65,15 +69,20 @@ class KeyedTable:
     def update(self, batch_id: int, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``merge(current, rows)``, which has a row for each key of either; safe to run again for the same batch.
 
-        ``current`` has all rows of the buckets that ``rows`` falls into.
+        ``current`` has all rows of the buckets that ``rows`` falls into.  Both
+        come with their ``BUCKET``.  A merge that leaves it in place has its rows
+        together by bucket, so they are written where they are.
         """
         if finished_batches(self.spark, f"{self.path}/index", batch_id):
             return
         now = self.folders(batch_id)
         hit = [r[0] for r in rows.select(self.bucket).distinct().collect()]  # at most n_buckets
         if hit:
-            merged = merge(self.read([now[b] for b in hit if b in now]), rows).withColumn("bucket", self.bucket)
-            folder = write_batch(merged.hint("rebalance", "bucket"), f"{self.path}/rows", batch_id, ("bucket",))
+            current = self.read([now[b] for b in hit if b in now])
+            merged = merge(current.withColumn(BUCKET, self.bucket), rows.withColumn(BUCKET, self.bucket))
+            if BUCKET not in merged.columns:
+                merged = merged.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
+            folder = write_batch(merged, f"{self.path}/rows", batch_id, (BUCKET,))
             now |= {b: f"{folder}/bucket={b}" for b in hit}
         index = self.spark.createDataFrame(sorted(now.items()), "bucket int, folder string")
         write_batch(index.coalesce(1), f"{self.path}/index", batch_id)

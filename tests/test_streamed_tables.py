@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators.latest import merge_latest
+from shelfwise.sources import batch_tables
 from shelfwise.sources.batch_tables import KeyedTable
 from shelfwise.streaming import review_stream as RS
 
@@ -57,3 +58,14 @@ def test_small_batch_rewrites_few_buckets(spark, tmp_path):
     assert len(before) == 16 and 1 <= sum(before[b] != f for b, f in table.folders().items()) <= 2
     assert table.folders(1) == before
     assert {tuple(r) for r in table.read().collect()} == {(i, 3 if i == 7 else 1) for i in range(500)}
+
+
+def test_merged_rows_are_shuffled_once(spark, tmp_path, monkeypatch):
+    written, write = [], batch_tables.write_batch
+    monkeypatch.setattr(batch_tables, "write_batch", lambda df, *where: written.append(df) or write(df, *where))
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, at bigint")
+    for batch in range(2):
+        table.update(batch, spark.range(50).withColumn("at", F.lit(batch).cast("bigint")), lambda old, new: merge_latest(old, new, ["id"], ["at"]))
+    merged = written[2]  # the second batch; each is followed by its index
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in table.read().collect()} == {(i, 1) for i in range(50)}
