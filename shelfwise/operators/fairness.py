@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.positions import with_positions
 from shelfwise.operators.ratings import ITEM, USER
 from shelfwise.operators.svd import BOOK_ROWS, RatingMatrix
-from shelfwise.sources.workspace import new_run_dir, shared_dir, write_parquet
+from shelfwise.sources.workspace import new_run_dir, write_parquet
 
 
 def _book_levels(m: RatingMatrix, books: DataFrame, ridge: float, error: float) -> DataFrame:
@@ -59,24 +60,26 @@ def fair_levels(pairs: DataFrame, ridge: float = 0.5, error: float = 1e-8, book_
     most ``error`` from the exact solution.  ``pairs`` has one rating for each
     reader and book; without any, the result is empty.
     """
-    shared_dir(pairs.sparkSession)
     root = new_run_dir(pairs.sparkSession, "fair_levels")
     pairs = write_parquet(pairs.select(USER, ITEM, "rating"), f"{root}/pairs")
     mean = F.lit(pairs.agg(F.avg("rating")).first()[0] or 0.0)
     sizes = [F.count(F.lit(1)).alias("n_pairs"), F.avg("rating").alias("mean_rating")]
     above = F.col("rating") - mean
-    readers = write_parquet(pairs.groupBy(USER).agg(*sizes, F.sum(above).alias("above")), f"{root}/readers")
+    # Every pass joins and groups by the ids, so numbers stand for them until the end.
+    readers, _ = with_positions(pairs.groupBy(USER).agg(*sizes, F.sum(above).alias("above")), [F.col(USER)], "u")
+    items, _ = with_positions(pairs.groupBy(ITEM).agg(*sizes), [F.col(ITEM)], "i")
     weight = 1 / (F.col("n_pairs") + ridge)
-    rows = pairs.join(readers.select(USER, weight.alias("weight"), (F.col("above") * weight).alias("level")), USER)
-    books = rows.groupBy(ITEM).agg(*sizes, F.sum(above - F.col("level")).alias("target"), F.sum("weight").alias("weight"))
+    rows = pairs.join(readers.select(USER, "u", weight.alias("weight"), (F.col("above") * weight).alias("level")), USER).join(items.select(ITEM, "i"), ITEM)
+    rows = write_parquet(rows.select(F.col("u").alias(USER), F.col("i").alias(ITEM), "rating", "weight", "level"), f"{root}/rows")
+    books = rows.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n_pairs"), F.sum(above - F.col("level")).alias("target"), F.sum("weight").alias("weight"))
     books = write_parquet(books, f"{root}/books")
     if books.isEmpty():
         levels = books.select(ITEM, F.lit(0.0).alias("x"))
     else:
         m = RatingMatrix(rows.select(USER, ITEM, F.sqrt("weight").alias("rating")), book_rows)
-        levels = write_parquet(_book_levels(m, books.drop("mean_rating"), ridge, error), f"{root}/levels")
+        levels = write_parquet(_book_levels(m, books, ridge, error), f"{root}/levels")
         m.unpersist()
-    taken = pairs.join(levels, ITEM).groupBy(USER).agg(F.sum("x").alias("taken"))
-    users = readers.join(taken, USER).select(F.lit("user").alias("kind"), F.col(USER).alias("id"), "n_pairs", "mean_rating", (mean + (F.col("above") - F.col("taken")) * weight).alias("fair_rating"))
-    items = books.join(levels, ITEM).select(F.lit("item").alias("kind"), F.col(ITEM).alias("id"), "n_pairs", "mean_rating", (mean + F.col("x")).alias("fair_rating"))
+    taken = rows.join(levels, ITEM).groupBy(F.col(USER).alias("u")).agg(F.sum("x").alias("taken"))
+    users = readers.join(taken, "u").select(F.lit("user").alias("kind"), F.col(USER).alias("id"), "n_pairs", "mean_rating", (mean + (F.col("above") - F.col("taken")) * weight).alias("fair_rating"))
+    items = items.join(levels.select(F.col(ITEM).alias("i"), "x"), "i").select(F.lit("item").alias("kind"), F.col(ITEM).alias("id"), "n_pairs", "mean_rating", (mean + F.col("x")).alias("fair_rating"))
     return users.unionByName(items)
