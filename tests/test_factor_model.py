@@ -118,3 +118,20 @@ def test_random_split_assigns_every_pair_once(spark, sf_dir):
     n_test = out.where(F.col("split") == "test").count()
     assert abs(n_test - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
     assert {r[0] for r in out.select("split").distinct().collect()} <= {"train", "test"}
+
+
+def test_fits_of_a_cross_validation_delete_their_shuffle_files(spark, monkeypatch):
+    tuned = []
+
+    class Watched(A.CrossValidator):
+        def _fit(self, dataset):
+            tuned.append(self.getEstimator())
+            return super()._fit(dataset)
+
+    monkeypatch.setattr(A, "CrossValidator", Watched)
+    rows = [(u, i, float((u + i) % 5 + 1), (u * 7 + i) % 3) for u in range(9) for i in range(8)]
+    data = spark.createDataFrame(rows, "user_idx int, item_idx int, rating double, fold int")
+    scores, _ = A.cross_validate(data, [A.AlsParams(1, 2, 0.5)])
+    assert len(scores) == 1
+    assert tuned[0].getCheckpointInterval() == 1  # the files go at each checkpoint
+    assert spark.sparkContext.getCheckpointDir()
